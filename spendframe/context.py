@@ -51,6 +51,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 
+def durable(spark: SparkSession, df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Used after expensive parsing steps: later filters then start from the
+    stored rows instead of being pushed back into (and re-running) the parse,
+    and a lost executor never forces the parse to run again.
+    """
+    shared_folder(spark)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for one job's outputs."""
     return f"{shared_folder(spark)}/spendframe/{job}-{uuid.uuid4().hex}"

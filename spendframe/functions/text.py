@@ -79,10 +79,15 @@ def matched_merchants(norm: Column, type_col: Column) -> Column:
     return F.filter(rules_for(type_col), lambda r: F.instr(norm, r["key"]) > 0)
 
 
-def merchant_candidate(norm: Column, tokens: Column, type_col: Column) -> Column:
-    """The longest known merchant in the note (earlier rule on a tie), else the first two tokens."""
+def merchant_candidate(norm: Column, tokens: Column, type_col: Column, matched: Column | None = None) -> Column:
+    """The longest known merchant in the note (earlier rule on a tie), else the first two tokens.
+
+    ``matched`` may pass the already computed ``matched_merchants`` of the note.
+    """
+    if matched is None:
+        matched = matched_merchants(norm, type_col)
     ranked = F.transform(
-        matched_merchants(norm, type_col),
+        matched,
         lambda r: F.struct((-F.length(r["key"])).alias("neg_len"), r["pos"].alias("pos"), r["key"].alias("key")),
     )
     best = F.array_min(ranked)["key"]
