@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendframe.context import durable
 from spendframe.functions.text import normalize_note, tokenize_norm
 from spendframe.operators.categorize import built_in_valid, with_guess
 from spendframe.vocabulary import EXPENSE_CATEGORIES, INCOME_CATEGORIES
@@ -88,7 +89,8 @@ def predict(model: CategoryModel, rows: DataFrame) -> DataFrame:
 
 def train_and_predict_held_out(ledger: DataFrame, held_out_modulus: int = 10) -> DataFrame:
     """Train on labelled rows whose id is not a multiple of the modulus; predict the others."""
-    examples = with_features(labelled_rows(ledger))
+    # the features (rule guess included) are computed once and used for training and prediction
+    examples = durable(ledger.sparkSession, with_features(labelled_rows(ledger)))
     is_held_out = F.col("id") % held_out_modulus == 0
     model = train(examples.where(~is_held_out))
     return predict(model, examples.where(is_held_out))
