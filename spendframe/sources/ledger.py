@@ -52,9 +52,17 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``L``: the cleaned ledger over all history."""
-    return clean_ledger(read_table(spark, tables_dir, "expenses"))
+def read_ledger(spark: SparkSession, tables_dir: str, since: dt.date | None = None) -> DataFrame:
+    """``L``: the cleaned ledger over all history (or from ``since`` onward).
+
+    The date bound is applied before the de-duplication: copies of an id are
+    identical, so this changes nothing in the result, but it lets the bound
+    reach the Parquet scan (a filter above the aggregate could not).
+    """
+    raw = read_table(spark, tables_dir, "expenses")
+    if since is not None:
+        raw = raw.where(F.col("date") >= F.lit(since))
+    return clean_ledger(raw)
 
 
 def lookback_start(as_of: dt.date, lookback_days: int = LOOKBACK_DAYS) -> dt.date:
@@ -78,7 +86,7 @@ def income_rows(rows: DataFrame) -> DataFrame:
 
 def read_base(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """``B`` for the resolved reporting day."""
-    return base_rows(read_ledger(spark, tables_dir), resolve_as_of(spark, as_of))
+    return read_ledger(spark, tables_dir, since=lookback_start(resolve_as_of(spark, as_of)))
 
 
 def read_expenses(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
