@@ -192,7 +192,8 @@ def test_parse_votes_with_history(spark):
 # ---------------------------------------------------------------------------
 
 WORDS = ["lunch", "cafe", "lidl", "shop", "weekly", "h&m", "e-bike", "-", "&", "gym", "pass", "spar", "spare",
-         "billa", "coffee", "bergquell", "кава", "run", "running", "shopping", "a", "the"]
+         "billa", "coffee", "bergquell", "кава", "run", "running", "shopping", "a", "the", "workshop", "bike",
+         "wu", "hm", "x", "xy", "lunchbox", "cafeteria", "esso", "espresso"]
 
 
 def brute_vote(notes, history, merchants):
@@ -222,8 +223,9 @@ def brute_vote(notes, history, merchants):
     return out
 
 
-def test_history_vote_matches_brute_force(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 11, 23])
+def test_history_vote_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
     rows = []
     for i in range(1, 400):
         words = [rng.choice(WORDS) for _ in range(rng.randint(0, 5))]
