@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendframe.llm import exact_copies, language, main_text, mixing, neighbours, packing, secrets, toxicity
+from spendframe.llm import exact_copies, language, main_text, mixing, neighbours, packing, repeated_passages, secrets, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,12 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages that repeat: doc_id, n_words, n_removed, kept_sha256."""
+    cut = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one: query_id, rank, vec_id, score (distance)."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spendframe.llm.storage import stored
 
 MAX_EPOCHS = 3
-RANGE_ROWS = 50_000
+RANGE_ROWS = 10_000
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
