@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendframe.llm import exact_copies, language, main_text, mixing, neighbours, packing, repeated_passages, secrets, toxicity
+from spendframe.llm import exact_copies, language, main_text, mixing, near_copies, neighbours, packing, repeated_passages, secrets, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,7 +49,7 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def _weighed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+def with_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add `quality`: documents labelled good weigh twice as much as unlabelled ones, bad ones half."""
     labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"))
     weight = F.when(F.col("good") == 1, 2.0).when(F.col("good") == 0, 0.5).otherwise(1.0)
@@ -59,7 +59,7 @@ def _weighed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a mix of the sources takes each document, with its source's size and target."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
-    mixed = mixing.mix(_weighed(spark, docs, tables_dir))
+    mixed = mixing.mix(with_quality(spark, docs, tables_dir))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
 
 
@@ -99,6 +99,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(docs.select("doc_id", mixing.word_count().alias("length")))
 
 
+def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document: doc_id, class_id, n_links."""
+    return near_copies.find_near_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays: doc_id, keep_id, group_size, kept, text_sha256."""
     return exact_copies.find_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
