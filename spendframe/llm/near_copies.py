@@ -108,18 +108,21 @@ def _chosen_paths(texts: DataFrame) -> DataFrame:
 
 
 def alike(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect all texts of a bucket whose sketches are alike.
+    """Links that connect all texts of a bucket whose sketches are alike, fewer than there are texts.
 
-    Each text in turn is compared with all that are left. Those nearly equal to it need no turn of their
-    own: whatever they are similar to is alike enough to this one.
+    Each text in turn is compared with all that are left, and linked to those it is not connected with
+    yet. Those nearly equal to it need no turn of their own: whatever they are similar to is alike
+    enough to this one.
     """
-    while len(ids) > 1:
-        same = (sketches == sketches[0]).mean(1)
-        for other in ids[1:][same[1:] >= LOOSE].tolist():
-            yield int(ids[0]), other
-        left = same < SAME
-        left[0] = False
-        ids, sketches = ids[left], sketches[left]
+    part, left = np.arange(len(ids)), np.arange(len(ids))
+    while len(left) > 1:
+        same = (sketches[left] == sketches[left[0]]).mean(1)
+        near = np.unique(part[left[same >= LOOSE]])
+        if len(near) > 1:
+            for other in near[1:].tolist():
+                yield int(ids[near[0]]), int(ids[other])
+            part[np.isin(part, near)] = near[0]
+        left = left[1:][same[1:] < SAME]
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
