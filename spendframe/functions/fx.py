@@ -40,8 +40,8 @@ def fixed_rate(from_currency: Column | str, to_currency: Column | str) -> Column
 
 
 def round_money(value: Column, places: int = 2) -> Column:
-    """Round half to even, then cast, so the cast never rounds a second time."""
-    return F.bround(value, places).cast(f"decimal(18,{places})")
+    """Round half to even, then cast, so the cast never rounds a second time; null if out of range."""
+    return F.bround(value, places).try_cast(f"decimal(18,{places})")
 
 
 def entered_currency(currency: Column) -> Column:

@@ -70,6 +70,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows that other batches appended. A batch that runs again after a crash does not see its own."""
+    rows = _read_or_none(spark, path)
+    return rows if rows is None else rows.where(F.col("batch") != batch_id)
+
+
 def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
     """The newest version (highest batch id) of each key in an upsert log."""
     newest = Window.partitionBy(*key).orderBy(F.desc("batch"))
@@ -183,7 +189,7 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         messages = batch.dropDuplicates(["message_id"])
-        done = _read_or_none(spark, appended)
+        done = _earlier_batches(spark, appended, batch_id)
         if done is not None:
             messages = messages.join(done.select("message_id"), "message_id", "left_anti")
         parsed = ms.categorize_messages(durable(spark, ms.parse_messages(messages)), index=index)
@@ -208,7 +214,7 @@ def start_csv_import(spark: SparkSession, paths: StreamPaths, custom_categories:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         uploads = batch.dropDuplicates(["upload_id"])
-        done = _read_or_none(spark, appended)
+        done = _earlier_batches(spark, appended, batch_id)
         if done is not None:
             uploads = uploads.join(done.select("upload_id").distinct(), "upload_id", "left_anti")
         accepted, bad = import_rows(uploads, custom_categories)

@@ -1,15 +1,9 @@
-import datetime as dt
 import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
-from spendframe.sources.tables import SCHEMAS
-
-AS_OF = dt.date(2026, 3, 20)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,34 +36,3 @@ def sf001(test_data_dir):
 @pytest.fixture(scope="session")
 def odd_dir(test_data_dir):
     return os.path.join(test_data_dir, "odd")
-
-
-def money(x):
-    return None if x is None else Decimal(str(x)).quantize(Decimal("0.01"))
-
-
-def ledger_rows(spark, rows):
-    """Build an expenses table from dicts; unspecified fields take test defaults.
-
-    Defaults: user u1, a EUR expense without note or subscription, dated in March 2026.
-    """
-    full = []
-    for i, r in enumerate(rows, start=1):
-        full.append((
-            r.get("id", i), r.get("user_id", "u1"), r.get("date", dt.date(2026, 3, 1)), money(r.get("amount", 10)),
-            r.get("category", "Other"), r.get("currency", "EUR"), r.get("subscription", 0),
-            r.get("recurrence", "monthly"), r.get("note", ""), r.get("type", "expense"),
-            r.get("created_at", dt.datetime(2026, 3, 1, 12)),
-        ))
-    return spark.createDataFrame(full, SCHEMAS["expenses"])
-
-
-def write_tables(spark, folder, **tables):
-    """Write DataFrames as ``<folder>/<name>.parquet`` tables."""
-    for name, df in tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
-    return folder
-
-
-def users(spark, ids):
-    return spark.createDataFrame([(u, None, dt.datetime(2024, 1, 1)) for u in ids], SCHEMAS["profiles"])

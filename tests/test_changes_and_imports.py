@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ledger_rows, money, users, write_tables
+from ledger_helpers import ledger_rows, money, users, write_tables
 from spendframe.operators import changes as ch
 from spendframe.operators import taxonomy as tx
 from spendframe.operators.imports import import_rows
@@ -227,6 +227,31 @@ def test_csv_import_rules(spark):
     assert not any(k[0] == 3 for k in rej) and accepted.where("upload_id = 3").count() == 0
 
 
+def upload(spark, content):
+    return spark.createDataFrame([(1, "u1", "f.csv", TS, content)], SCHEMAS["csv_uploads"])
+
+
+def test_csv_odd_cells(spark):
+    # made-up file: 40 columns, a stray quote, amounts that no ledger can hold
+    header = ",".join([f"extra{i}" for i in range(37)] + ["date", "amount", "note"])
+    lead = "," * 37
+    rows = ['2026-03-01,5,tv 42" new', '2026-03-02,6,"a, ""b"""', "2026-03-03,12345678901234567,long", "2026-03-04," + "9" * 20 + ",longer"]
+    custom = spark.createDataFrame([], SCHEMAS["custom_categories"])
+    accepted, rejected = import_rows(upload(spark, "\n".join([header, *(lead + r for r in rows)])), custom)
+    assert {r["row_number"]: r["note"] for r in accepted.collect()} == {1: 'tv 42" new', 2: 'a, "b"'}
+    assert {r["row_number"]: r["reason"] for r in rejected.collect()} == {3: "amount_out_of_range", 4: "amount_out_of_range"}
+
+
+def test_csv_stream_batch_that_runs_again_keeps_its_rows(spark):
+    from spendframe.streaming import jobs
+    folder = tempfile.mkdtemp(prefix="replay-")
+    upload(spark, "date,amount\n2026-03-01,5\n2026-03-02,6\n").coalesce(1).write.parquet(f"{folder}/in")
+    custom = spark.createDataFrame([], SCHEMAS["custom_categories"])
+    for progress in ("first", "lost"):  # without its progress the stream repeats the batch it has written
+        jobs.start_csv_import(spark, jobs.StreamPaths(f"{folder}/in", f"{folder}/out", f"{folder}/{progress}"), custom, 100)
+        assert jobs.imported_rows(spark, f"{folder}/out").count() == 2
+
+
 def test_csv_every_record_is_accepted_or_rejected(spark, sf001):
     from spendframe.sources.tables import read_table
     ups = read_table(spark, sf001, "csv_uploads")

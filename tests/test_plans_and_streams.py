@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ledger_rows, money
+from ledger_helpers import ledger_rows, money
 from spendframe.plans import budgets, detect, reports, text
 from spendframe.sources.ledger import read_expenses
 from spendframe.sources.tables import SCHEMAS

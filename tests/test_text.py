@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ledger_rows
+from ledger_helpers import ledger_rows
 from spendframe.functions.text import display_merchant, merchant_candidate, money_text, normalize_note, tokenize_norm
 from spendframe.operators import categorize as cz
 from spendframe.operators import messages as ms
