@@ -426,12 +426,12 @@ FROM f
 CATEGORY_ATTRIBUTES = CATEGORY_OPTIONS.replace("SELECT user_id, type, ROW_NUMBER() OVER", ", opt AS (\nSELECT user_id, type, ROW_NUMBER() OVER").rstrip() + """
 ), colors AS (SELECT DISTINCT user_id, type, name, color FROM category_colors),
 defaults AS (SELECT * FROM (VALUES
-    ('Food', '#f97316'), ('Transport', '#3b82f6'), ('Rent', '#8b5cf6'), ('Entertainment', '#ec4899'),
-    ('Shopping', '#14b8a6'), ('Health', '#ef4444'), ('Sports', '#22c55e'), ('Bills', '#f59e0b'), ('Cafe', '#d97706'),
-    ('Education', '#6366f1'), ('Travel', '#06b6d4'), ('Other', '#64748b'), ('Salary', '#10b981'), ('Bonus', '#34d399'),
-    ('Freelance', '#22c55e'), ('Investments', '#059669'), ('Gift', '#6ee7b7'), ('Refund', '#2dd4bf'),
-    ('Other Income', '#0f766e')) AS d(name, color))
-SELECT o.user_id, o.type, o.name, COALESCE(c.color, d.color, '#64748b') AS color, c.color IS NOT NULL AS overridden
+    ('Food', '#c0392b'), ('Transport', '#2471a3'), ('Rent', '#7d3c98'), ('Entertainment', '#d35480'),
+    ('Shopping', '#b7950b'), ('Health', '#cb4335'), ('Sports', '#229954'), ('Bills', '#a04000'), ('Cafe', '#6e4b3a'),
+    ('Education', '#1f618d'), ('Travel', '#148f77'), ('Other', '#707b7c'), ('Salary', '#1e8449'), ('Bonus', '#27ae60'),
+    ('Freelance', '#117864'), ('Investments', '#0e6655'), ('Gift', '#58b19f'), ('Refund', '#45b39d'),
+    ('Other Income', '#196f3d')) AS d(name, color))
+SELECT o.user_id, o.type, o.name, COALESCE(c.color, d.color, '#707b7c') AS color, c.color IS NOT NULL AS overridden
 FROM opt o LEFT JOIN colors c ON c.user_id = o.user_id AND c.type = o.type AND c.name = o.name
 LEFT JOIN defaults d ON d.name = o.name
 """
