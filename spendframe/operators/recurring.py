@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendframe.functions.periods import monthly_equivalent, next_period_start, period_start, period_unit
@@ -59,13 +59,16 @@ def subscription_totals(groups: DataFrame) -> DataFrame:
         .otherwise(100.0 * F.col("top") / F.col("monthly_total")).alias("top_share_pct"))
 
 
-def _subscription_keys(ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per subscription key: the newest row's currency, the current period and what lies in it."""
+def _subscription_keys(ledger: DataFrame, as_of: dt.date, entry_order: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Per subscription key: the newest row's currency, the current period and what lies in it.
+
+    ``entry_order`` names the columns that tell which of two rows of one date is newer.
+    """
     subs = ledger.where((F.col("subscription") == 1) & (F.col("type") == "expense"))
     cur_start = period_start(F.lit(as_of), F.col("recurrence"))
     cur_end = next_period_start(cur_start, F.col("recurrence"))
     return (subs.groupBy(*SUBSCRIPTION_KEY).agg(
-        F.max(F.struct("date", "id", "currency")).alias("newest"),
+        F.max(F.struct("date", *entry_order, "currency")).alias("newest"),
         F.max(F.when(F.col("date") <= F.lit(as_of), F.col("date"))).alias("last_past"),
         F.count(F.when((F.col("date") >= cur_start) & (F.col("date") < cur_end), 1)).alias("in_current"),
     ).select(*SUBSCRIPTION_KEY, F.col("newest.currency").alias("currency"), "last_past", "in_current",
@@ -78,16 +81,50 @@ def _charge_rows(keys: DataFrame, date_col) -> DataFrame:
         F.lit(1).alias("subscription"), "recurrence", "note", F.lit("expense").alias("type"))
 
 
-def recurring_sync(ledger: DataFrame, as_of: dt.date) -> DataFrame:
+def recurring_sync(ledger: DataFrame, as_of: dt.date, entry_order: tuple[str, ...] = ("id",)) -> DataFrame:
     """One charge for the current period of every subscription that has no row in it.
 
     The charge is dated at the period start and carries the newest row's
     currency. Running again on the ledger plus these rows yields nothing.
     """
-    keys = _subscription_keys(ledger, as_of)
+    keys = _subscription_keys(ledger, as_of, entry_order)
     return _charge_rows(keys.where(F.col("in_current") == 0), F.col("cur_start"))
 
 
+def charges_between(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The charges that syncing on each day from ``first_day`` to ``last_day`` would add.
+
+    That is one charge for every subscription and period holding a day of the range, where the
+    subscription has no row in the period yet.
+    """
+    subs = ledger.where((F.col("subscription") == 1) & (F.col("type") == "expense"))
+    unit = period_unit(F.col("recurrence"))
+    first, last = (period_start(F.lit(day), F.col("recurrence")) for day in (first_day, last_day))
+    periods = (F.when(unit == "week", F.sequence(first, last, F.expr("interval 7 days")))
+               .when(unit == "year", F.sequence(first, last, F.expr("interval 1 year")))
+               .otherwise(F.sequence(first, last, F.expr("interval 1 month"))))
+    charged = period_start(F.col("date"), F.col("recurrence"))
+    keys = subs.groupBy(*SUBSCRIPTION_KEY).agg(
+        F.max(F.struct("date", "id", "currency"))["currency"].alias("currency"),
+        F.collect_set(F.when((charged >= first) & (charged <= last), charged)).alias("charged"))
+    due = keys.select(*SUBSCRIPTION_KEY, "currency", F.explode(F.array_except(periods, "charged")).alias("period"))
+    return _charge_rows(due, F.col("period"))
+
+
+def subscription_price_changes(ledger: DataFrame) -> DataFrame:
+    """Each charge whose amount differs from the one before it in the same subscription.
+
+    Here a subscription is a user, category, note and recurrence, since its amount may change.
+    Charges without an amount are left out.
+    """
+    charges = ledger.where((F.col("subscription") == 1) & (F.col("type") == "expense") & (F.col("amount") != 0))
+    in_order = Window.partitionBy("user_id", "category", "note", "recurrence").orderBy("date", "id")
+    return (charges.withColumn("old_amount", F.lag("amount").over(in_order))
+            .where(F.col("old_amount") != F.col("amount"))
+            .select("id", "user_id", "category", "note", "recurrence", "date", "old_amount",
+                    F.col("amount").alias("new_amount")))
+
+
 def recurring_backfill(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Every missed charge since each subscription's last charge, up to the current period.
 

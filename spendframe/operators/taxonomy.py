@@ -73,6 +73,30 @@ def category_attributes(options: DataFrame, colors: DataFrame) -> DataFrame:
                     F.col("own").isNotNull().alias("overridden")))
 
 
+def apply_color_changes(colors: DataFrame, changes: DataFrame, templates: DataFrame,
+                        options: DataFrame) -> DataFrame:
+    """Category colours after users' choices, resets and palette templates.
+
+    The latest change of a user's type and name decides, and a stored colour is older than any
+    change. A template colours only those of its names that the user can choose. Changes lacking a
+    value that they need do nothing. One row per user, type and name that has a colour of its own.
+    """
+    key = ["user_id", "type", "name"]
+    named = changes.where(F.col("type").isNotNull() & F.col("name").isNotNull())
+    chosen = named.where((F.col("kind") == "color_set") & F.col("color").isNotNull()).select(
+        *key, "change_id", "color", F.lit(True).alias("colored"))
+    reset = named.where(F.col("kind") == "color_reset").select(
+        *key, "change_id", F.lit(None).cast("string").alias("color"), F.lit(False).alias("colored"))
+    palettes = (changes.where(F.col("kind") == "color_template").select("user_id", "change_id", "template")
+                .join(templates.where(F.col("color").isNotNull()), "template")
+                .join(options.select(*key), key, "left_semi")
+                .select(*key, "change_id", "color", F.lit(True).alias("colored")))
+    stored = colors.select(*key, F.lit(None).cast("bigint").alias("change_id"), "color", F.lit(True).alias("colored"))
+    log = stored.unionByName(chosen).unionByName(reset).unionByName(palettes)
+    latest = log.groupBy(*key).agg(F.max(F.struct("change_id", "color", "colored")).alias("latest"))
+    return latest.where("latest.colored").select(*key, F.col("latest.color").alias("color"))
+
+
 def localize_labels(categories: DataFrame) -> DataFrame:
     """English, Ukrainian and German labels of each distinct category; unknown names pass through."""
     labels = {lang: F.create_map(*[x for k, v in CATEGORY_TRANSLATIONS.items() for x in (F.lit(k), F.lit(v[lang]))])

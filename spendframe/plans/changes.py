@@ -46,3 +46,13 @@ def custom_categories_apply(spark: SparkSession, tables_dir: str, out_dir: str |
     out = output_folder(spark, "custom_categories", out_dir)
     write_snapshot(spark, snapshot, f"{out}/custom_categories")
     return write_snapshot(spark, statuses, f"{out}/statuses")
+
+
+def category_colors_apply(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply colour choices, resets and palette templates; write the new category colours."""
+    options = tx.category_options(read_table(spark, tables_dir, "profiles"),
+                                  read_table(spark, tables_dir, "custom_categories"))
+    colors = tx.apply_color_changes(read_table(spark, tables_dir, "category_colors"),
+                                    read_table(spark, tables_dir, "setting_changes"),
+                                    read_table(spark, tables_dir, "category_color_templates"), options)
+    return write_snapshot(spark, colors, output_folder(spark, "category_colors", out_dir))

@@ -34,6 +34,11 @@ def recurring_sync(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     return rc.recurring_sync(read_ledger(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
+def subscription_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price change of each user's subscriptions, with the old and the new price."""
+    return rc.subscription_price_changes(read_ledger(spark, tables_dir))
+
+
 def recurring_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every missed charge since each subscription's last one (new rows only)."""
     return rc.recurring_backfill(read_ledger(spark, tables_dir), resolve_as_of(spark, as_of))

@@ -27,14 +27,13 @@ def income_flag(type_col: Column, amount_col: Column) -> Column:
     return (F.lower(type_col) == F.lit("income")) | (amount_col < 0)
 
 
-def clean_ledger(raw: DataFrame) -> DataFrame:
+def clean_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned ledger rows: one per id, dated, with defaults for missing fields.
 
-    Copies of a row share its id and are identical, so one per id is kept.
-    The de-duplication is a hash aggregate on ``id`` with a map-side partial
-    pass, so repeated copies never cross the network twice.
+    Copies of a row share its id and are identical, so one per id is kept,
+    by an aggregate on ``id``. ``extra`` names more stored columns to carry along.
     """
-    dated = raw.where(F.col("date").isNotNull()).select(*LEDGER_COLUMNS)
+    dated = raw.where(F.col("date").isNotNull()).select(*LEDGER_COLUMNS, *extra)
     one_per_id = dated.dropDuplicates(["id"])
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
     return one_per_id.select(
@@ -49,6 +48,7 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
         F.coalesce("note", F.lit("")).alias("note"),
         F.when(income_flag(F.col("type"), amount), F.lit("income"))
         .otherwise(F.lit("expense")).alias("type"),
+        *extra,
     )
 
 

@@ -52,6 +52,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("name", T.StringType()),
         T.StructField("created_at", T.TimestampType()),
     ]),
+    "category_color_templates": T.StructType([
+        T.StructField("template", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("color", T.StringType()),
+    ]),
     "category_colors": T.StructType([
         T.StructField("user_id", T.StringType()),
         T.StructField("type", T.StringType()),

@@ -262,52 +262,61 @@ def rate_table_state(spark: SparkSession, sink: str) -> DataFrame:
 # Recurring sync
 # ---------------------------------------------------------------------------
 
-def sync_day(spark: SparkSession, ledger_store: str, charges_store: str, day: dt.date) -> None:
-    """Generate the charges due on ``day`` once: skipped when the day was already processed."""
-    done = _read_or_none(spark, charges_store)
-    if done is not None and done.where(F.col("run_day") == F.lit(day)).limit(1).count() > 0:
-        return
-    ledger = clean_ledger(spark.read.parquet(ledger_store).drop("batch"))
-    if done is not None:
-        ledger = ledger.unionByName(done.select(*[c for c in ledger.columns]))
+def _append_due_charges(spark: SparkSession, sink: str, first: dt.date, last: dt.date, batch_id: int) -> None:
+    """Append the charges due from ``first`` to ``last``, given the rows and charges so far."""
+    ledger = clean_ledger(spark.read.parquet(f"{sink}/ledger").drop("batch"))
+    earlier = _earlier_batches(spark, f"{sink}/charges", batch_id)
+    if earlier is not None:
+        ledger = ledger.unionByName(earlier.select(*ledger.columns))
     base_id = int(ledger.agg(F.max("id")).first()[0] or 0)
-    charges = (rc.recurring_sync(ledger, day)
-               .withColumn("id", F.lit(base_id + 1) + F.monotonically_increasing_id()))
-    charges.write.mode("overwrite").parquet(f"{charges_store}/run_day={day.isoformat()}")
+    (rc.charges_between(ledger, first, last)
+     .withColumn("id", F.lit(base_id + 1) + F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(_batch_path(f"{sink}/charges", batch_id)))
 
 
-def start_recurring_sync(spark: SparkSession, paths: StreamPaths, as_of=None, first_day: dt.date | None = None,
-                         available_now: bool = True):
-    """Grow a ledger copy from the stream and generate due charges once per passed day.
-
-    A day has passed once a row created on a later day arrives; each batch
-    runs the sync for the latest passed day from ``first_day`` up to the day
-    before ``as_of`` (``first_day`` defaults to ``as_of``: no earlier day is
-    synced, so replaying old history never generates charges for past
-    periods). The reporting day itself is synced by ``sync_day`` once all
-    its rows are in.
+def sync_day(spark: SparkSession, sink: str, day: dt.date) -> None:
+    """Append the charges due on ``day`` that are still missing once its rows are in.
+
+    They are kept under a number below those of all batches, one for each day, so a second call
+    replaces what the first one wrote.
+    """
+    _append_due_charges(spark, sink, day, day, -day.toordinal())
+
+
+def start_recurring_sync(spark: SparkSession, paths: StreamPaths, as_of=None, available_now: bool = True):
+    """Grow a ledger copy from the stream and append due charges as each day passes.
+
+    A day has passed once a row created on a later day arrives. Each batch covers all days up to
+    ``as_of`` that passed since the batch before; which ones is read from the stored rows, so a
+    batch that runs again covers the same days and rewrites its own charges. Charges appended
+    before count as ledger rows, so a subscription is charged once a period at most. ``sync_day``
+    settles the reporting day once all its rows are in.
     """
-    day_cap = resolve_as_of(spark, as_of)
-    start_day = first_day or day_cap
-    ledger_store, charges_store = f"{paths.sink}/ledger", f"{paths.sink}/charges"
+    cap = resolve_as_of(spark, as_of)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(ledger_store, batch_id))
-        latest = batch.agg(F.max(F.to_date("created_at"))).first()[0]
-        if latest is None:
+        batch.write.mode("overwrite").parquet(_batch_path(f"{paths.sink}/ledger", batch_id))
+        created = F.to_date("created_at")
+        seen = spark.read.parquet(f"{paths.sink}/ledger").agg(
+            F.min(created).alias("first"), F.max(created).alias("latest"),
+            F.max(F.when(F.col("batch") < batch_id, created)).alias("before")).first()
+        if seen["latest"] is None:
             return
-        passed = min(latest - dt.timedelta(days=1), day_cap - dt.timedelta(days=1))
-        if passed >= start_day:
-            sync_day(spark, ledger_store, charges_store, passed)
+        first = seen["before"] or seen["first"]
+        last = min(seen["latest"] - dt.timedelta(days=1), cap)
+        if first <= last:
+            _append_due_charges(spark, paths.sink, first, last, batch_id)
 
     stream = read_stream(spark, "expenses", paths.source)
     return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
                available_now)
 
 
-def charges_of_day(spark: SparkSession, charges_store: str, day: dt.date) -> DataFrame:
-    return (spark.read.parquet(charges_store).where(F.col("run_day") == F.lit(day))
-            .select(*rc.CHARGE_COLUMNS))
+def charges_of_day(spark: SparkSession, sink: str, day: dt.date) -> DataFrame:
+    """Appended charges due on ``day`` by the whole ledger; those that later rows made needless are left out."""
+    due = rc.recurring_sync(clean_ledger(spark.read.parquet(f"{sink}/ledger").drop("batch")), day)
+    appended = spark.read.parquet(f"{sink}/charges").select(*rc.SUBSCRIPTION_KEY, "date")
+    return due.join(appended, [*rc.SUBSCRIPTION_KEY, "date"], "left_semi").select(*rc.CHARGE_COLUMNS)
 
 
 def appended_messages(spark: SparkSession, sink: str) -> DataFrame:
