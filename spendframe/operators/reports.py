@@ -63,8 +63,9 @@ def weekday_totals(expenses: DataFrame, users: DataFrame) -> DataFrame:
               .agg(money_sum(spend()).alias("total"))
               .select("user_id", "weekday",
                       (((F.col("dow") + 5) % 7) + 1).cast("int").alias("weekday_index"), "total"))
+    # against the totals, at most seven rows a user, so no ledger row is shuffled by user alone
     idle_users = users.select(F.col("id").alias("user_id")).join(
-        expenses.select("user_id"), "user_id", "left_anti")
+        active.select("user_id"), "user_id", "left_anti")
     week = F.array(*[F.struct(F.lit(name).alias("weekday"), F.lit(i).alias("weekday_index"))
                      for i, name in enumerate(WEEKDAYS, start=1)])
     idle = (idle_users.select("user_id", F.inline(week))
