@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = dt.date(2026, 3, 20)
 AS_OF_CONF = "spendframe.asOf"
 
+#: Session setting naming a cleaned ledger, as ``load_ledger`` writes it, for jobs to read.
+LEDGER_CONF = "spendframe.ledger"
+
 # Reports look back this many days from the reporting day unless the whole
 # history is requested.
 LOOKBACK_DAYS = 730

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendframe.functions.text import strip
@@ -114,33 +113,31 @@ def localize_labels(categories: DataFrame) -> DataFrame:
 # Applying additions and deletions of custom categories
 # ---------------------------------------------------------------------------
 
-def _apply_name_events(initial: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one user's additions and deletions of one (case-folded) name in change order.
+_NAMES = "array<struct<name:string,created_at:timestamp>>"
+_STATUSES = "array<struct<change_id:bigint,name:string,status:string>>"
 
-    ``initial``: the user's stored names with this key. ``events``: change_id,
-    op ('add' or 'delete'), name (trimmed), changed_at. An addition is a
-    duplicate while any name with the key is present, else it is added; a
-    deletion removes the names equal to it exactly. Returns one row per
-    addition (status) and one per surviving name (state).
+
+def _replay(names: Column, edits: Column) -> Column:
+    """Apply additions and deletions of one (case-folded) name in order: struct of ``names``, ``statuses``.
+
+    An addition is a duplicate while any name is present, else it is added; a
+    deletion removes the names equal to it exactly.
     """
-    present = list(initial["name"]) if len(initial) else []
-    created = list(initial["created_at"]) if len(initial) else []
-    out = []
-    for ev in events.sort_values("change_id").itertuples(index=False):
-        if ev.op == "add":
-            if present:
-                out.append(("status", ev.change_id, ev.name, "duplicate", None))
-            else:
-                present.append(ev.name)
-                created.append(ev.changed_at)
-                out.append(("status", ev.change_id, ev.name, "ok", None))
-        else:
-            keep = [i for i, n in enumerate(present) if n != ev.name]
-            present = [present[i] for i in keep]
-            created = [created[i] for i in keep]
-    for n, ts in zip(present, created):
-        out.append(("state", None, n, None, ts))
-    return pd.DataFrame(out, columns=["row_kind", "change_id", "name", "status", "created_at"])
+    none = F.array().cast(_STATUSES)
+
+    def step(done: Column, edit: Column) -> Column:
+        free = F.size(done["names"]) == 0
+        after = (F.when(~edit["added"], F.filter(done["names"], lambda n: n["name"] != edit["name"]))
+                 .when(free, F.array(F.struct(edit["name"].alias("name"), edit["changed_at"].alias("created_at"))))
+                 .otherwise(done["names"]))
+        status = F.array(F.struct(edit["change_id"].alias("change_id"), edit["name"].alias("name"),
+                                  F.when(free, "ok").otherwise("duplicate").alias("status")))
+        return F.struct(after.cast(_NAMES).alias("names"),
+                        F.concat(done["statuses"], F.when(edit["added"], status.cast(_STATUSES)).otherwise(none))
+                        .alias("statuses"))
+
+    start = F.struct(F.coalesce(names, F.array().cast(_NAMES)).cast(_NAMES).alias("names"), none.alias("statuses"))
+    return F.aggregate(edits, start, step)
 
 
 def apply_custom_category_changes(custom_categories: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -171,24 +168,16 @@ def apply_custom_category_changes(custom_categories: DataFrame, changes: DataFra
             .withColumn("key", F.lower("name")))
     stored = custom_categories.withColumn("key", F.lower(strip(F.col("name"))))
     touched = live.select("user_id", "type", "key").distinct()
-    stored_touched = stored.join(touched, ["user_id", "type", "key"], "left_semi")
     untouched = stored.join(touched, ["user_id", "type", "key"], "left_anti").drop("key")
 
-    out_schema = "user_id string, type string, key string, row_kind string, change_id bigint, " \
-                 "name string, status string, created_at timestamp"
-
-    def replay(key, initial: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-        res = _apply_name_events(initial, events)
-        res.insert(0, "key", key[2])
-        res.insert(0, "type", key[1])
-        res.insert(0, "user_id", key[0])
-        return res
-
-    replayed = (stored_touched.groupBy("user_id", "type", "key")
-                .cogroup(live.groupBy("user_id", "type", "key"))
-                .applyInPandas(replay, out_schema))
-    statuses = decided.unionByName(replayed.where(F.col("row_kind") == "status").select(
+    key = ["user_id", "type", "key"]
+    names = (stored.join(touched, key, "left_semi").groupBy(*key)
+             .agg(F.collect_list(F.struct("name", "created_at")).alias("names")))
+    edits = live.groupBy(*key).agg(F.array_sort(F.collect_list(
+        F.struct("change_id", (F.col("op") == "add").alias("added"), "name", "changed_at"))).alias("edits"))
+    replayed = edits.join(names, key, "left").select("user_id", "type", _replay(F.col("names"), F.col("edits")).alias("r"))
+    statuses = decided.unionByName(replayed.select("user_id", "type", F.inline("r.statuses")).select(
         "change_id", "user_id", "type", "name", "status"))
     snapshot = untouched.select("user_id", "type", "name", "created_at").unionByName(
-        replayed.where(F.col("row_kind") == "state").select("user_id", "type", "name", "created_at"))
+        replayed.select("user_id", "type", F.inline("r.names")))
     return statuses, snapshot

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendframe.context import LOOKBACK_DAYS, new_run_folder, resolve_as_of
+from spendframe.context import LEDGER_CONF, LOOKBACK_DAYS, new_run_folder, resolve_as_of
 from spendframe.sources.tables import LEDGER_COLUMNS, read_table
 
 
@@ -55,10 +55,19 @@ def clean_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def read_ledger(spark: SparkSession, tables_dir: str, since: dt.date | None = None) -> DataFrame:
     """``L``: the cleaned ledger over all history (or from ``since`` onward).
 
-    The date bound is applied before the de-duplication: copies of an id are
-    identical, so this changes nothing in the result, but it lets the bound
-    reach the Parquet scan (a filter above the aggregate could not).
+    Where the session names a ledger that ``load_ledger`` wrote, that one is
+    read as it is: nothing is de-duplicated again, and only the months asked
+    for are opened. Otherwise the stored rows are cleaned here. The date bound
+    is then applied before the de-duplication: copies of an id are identical,
+    so this changes nothing in the result, but it lets the bound reach the
+    Parquet scan (a filter above the aggregate could not).
     """
+    cleaned = spark.conf.get(LEDGER_CONF, None)
+    if cleaned:
+        rows = spark.read.parquet(cleaned)
+        if since is not None:
+            rows = rows.where((F.col("month") >= f"{since:%Y-%m}") & (F.col("date") >= F.lit(since)))
+        return rows.select(*LEDGER_COLUMNS)
     raw = read_table(spark, tables_dir, "expenses")
     if since is not None:
         raw = raw.where(F.col("date") >= F.lit(since))
@@ -110,6 +119,25 @@ def in_month(date_col: Column, as_of: dt.date) -> Column:
     return (date_col >= F.lit(start)) & (date_col < F.lit(nxt))
 
 
+#: Jobs that add rows to a ledger. Each takes every fourth id, beginning at a place of its own.
+ROW_ORIGINS = ("change", "csv", "message", "charge")
+
+
+def new_id(top: int, origin: str, number: Column) -> Column:
+    """An id above ``top`` that no job of another origin gives out.
+
+    ``number`` is not negative and differs for all rows of the job, so rows of
+    several jobs can share one ledger though all began from the same ``top``.
+    """
+    step = len(ROW_ORIGINS)
+    first = (top // step + 1) * step + ROW_ORIGINS.index(origin)
+    return F.lit(first).cast("bigint") + number * step
+
+
+def largest_ledger_id(rows: DataFrame) -> int:
+    return int(rows.agg(F.max("id")).first()[0] or 0)
+
+
 @dataclass
 class LedgerLoad:
     """Result of a ledger load: the written, cleaned ledger and what was dropped."""
@@ -122,14 +150,15 @@ class LedgerLoad:
 def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> LedgerLoad:
     """Read the stored ledger, clean it and write it partitioned by month.
 
-    The written copy is what later jobs read, so its lineage is cut here and a
-    lost executor never forces the raw export to be cleaned again. Partitioning
-    by month lets date filters prune whole folders.
+    Set ``spendframe.ledger`` to the written folder and later jobs read it
+    instead of cleaning the raw export again. Partitioning by month lets date
+    filters prune whole folders; rows are gathered by month before writing, and
+    a month too large for one task is split over several.
     """
     raw = read_table(spark, tables_dir, "expenses")
     dateless = raw.where(F.col("date").isNull()).count()
     out = out_dir or new_run_folder(spark, "ledger")
     cleaned = clean_ledger(raw).withColumn("month", F.date_format("date", "yyyy-MM"))
-    cleaned.write.mode("errorifexists").partitionBy("month").parquet(out)
+    cleaned.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(out)
     written = spark.read.parquet(out).select(*LEDGER_COLUMNS)
     return LedgerLoad(out, written, dateless)

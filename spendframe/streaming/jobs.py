@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from spendframe.context import durable, resolve_as_of
 from spendframe.operators import budgets as bd
-from spendframe.operators.imports import IMPORT_COLUMNS, ROWS_PER_UPLOAD, import_rows
+from spendframe.operators.imports import IMPORT_COLUMNS, import_rows
 from spendframe.operators import messages as ms
 from spendframe.operators import recurring as rc
 from spendframe.operators.categorize import build_history_index, history_rows
 from spendframe.sources import rates as rt
-from spendframe.sources.ledger import clean_ledger, expense_rows, in_month, lookback_start
+from spendframe.sources.ledger import clean_ledger, expense_rows, in_month, largest_ledger_id, lookback_start, new_id
 from spendframe.sources.store import path_exists
 from spendframe.sources.tables import SCHEMAS
 
@@ -184,7 +184,7 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
     message id, never twice), failed messages to ``sink/failed``.
     """
     index = build_history_index(history_rows(history_ledger), materialize=True)
-    base_id = int(history_ledger.agg(F.max("id")).first()[0] or 0)
+    top = largest_ledger_id(history_ledger)
     appended, failed = f"{paths.sink}/appended", f"{paths.sink}/failed"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -193,7 +193,7 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
         if done is not None:
             messages = messages.join(done.select("message_id"), "message_id", "left_anti")
         parsed = ms.categorize_messages(durable(spark, ms.parse_messages(messages)), index=index)
-        rows = ms.messages_to_transactions(parsed).withColumn("id", F.lit(base_id) + F.col("message_id"))
+        rows = ms.messages_to_transactions(parsed).withColumn("id", new_id(top, "message", F.col("message_id")))
         rows.write.mode("overwrite").parquet(_batch_path(appended, batch_id))
         (parsed.where(~F.col("ok")).select("message_id", "user_id", "note", "received_at")
          .write.mode("overwrite").parquet(_batch_path(failed, batch_id)))
@@ -207,19 +207,24 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
 # CSV import
 # ---------------------------------------------------------------------------
 
-def start_csv_import(spark: SparkSession, paths: StreamPaths, custom_categories: DataFrame, base_id: int,
+def start_csv_import(spark: SparkSession, paths: StreamPaths, custom_categories: DataFrame, top: int,
                      available_now: bool = True):
-    """Import CSV uploads as they arrive; each upload id is imported exactly once."""
+    """Import CSV uploads as they arrive; each upload id is imported exactly once.
+
+    New rows get ids above ``top``, the ledger's largest, and above those of earlier batches.
+    """
     appended, rejected = f"{paths.sink}/appended", f"{paths.sink}/rejected"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         uploads = batch.dropDuplicates(["upload_id"])
         done = _earlier_batches(spark, appended, batch_id)
+        before = top
         if done is not None:
+            before = max(top, largest_ledger_id(done))
             uploads = uploads.join(done.select("upload_id").distinct(), "upload_id", "left_anti")
         accepted, bad = import_rows(uploads, custom_categories)
         (accepted.select(*IMPORT_COLUMNS)
-         .withColumn("id", F.lit(base_id) + F.col("upload_id") * ROWS_PER_UPLOAD + F.col("row_number"))
+         .withColumn("id", new_id(before, "csv", F.monotonically_increasing_id()))
          .write.mode("overwrite").parquet(_batch_path(appended, batch_id)))
         bad.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
 
@@ -268,9 +273,9 @@ def _append_due_charges(spark: SparkSession, sink: str, first: dt.date, last: dt
     earlier = _earlier_batches(spark, f"{sink}/charges", batch_id)
     if earlier is not None:
         ledger = ledger.unionByName(earlier.select(*ledger.columns))
-    base_id = int(ledger.agg(F.max("id")).first()[0] or 0)
+    top = largest_ledger_id(ledger)
     (rc.charges_between(ledger, first, last)
-     .withColumn("id", F.lit(base_id + 1) + F.monotonically_increasing_id())
+     .withColumn("id", new_id(top, "charge", F.monotonically_increasing_id()))
      .write.mode("overwrite").parquet(_batch_path(f"{sink}/charges", batch_id)))
 
 
