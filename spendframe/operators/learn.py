@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendframe.context import durable
@@ -60,7 +60,11 @@ def train(examples: DataFrame, alpha: float = 0.5) -> CategoryModel:
 
 
 def predict(model: CategoryModel, rows: DataFrame) -> DataFrame:
-    """Most likely built-in category for each row (id, type, features); ties to the smaller name."""
+    """Most likely built-in category for each row (id, type, features); ties to the smaller name.
+
+    Notes repeat, so each distinct set of features is scored once and its rows take the answer.
+    """
+    asked, rows = rows, rows.groupBy("type", "features").agg(F.min("id").alias("id"))
     a = model.alpha
     log_a = math.log(a)
     n_classes = len(EXPENSE_CATEGORIES) + len(INCOME_CATEGORIES)
@@ -82,9 +86,9 @@ def predict(model: CategoryModel, rows: DataFrame) -> DataFrame:
             .agg(F.sum(F.log(F.col("n") + F.lit(a)) - F.lit(log_a)).alias("evidence")))
     scored = (base.join(seen, ["id", "category"], "left")
               .withColumn("score", F.col("base") + F.coalesce("evidence", F.lit(0.0))))
-    best = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("category"))
-    return (scored.withColumn("r", F.row_number().over(best)).where(F.col("r") == 1)
-            .select("id", "category"))
+    best = scored.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("neg"), "category")).alias("best"))
+    answers = rows.join(best, "id").select("type", "features", "best.category")
+    return asked.select("id", "type", "features").join(answers, ["type", "features"]).select("id", "category")
 
 
 def train_and_predict_held_out(ledger: DataFrame, held_out_modulus: int = 10) -> DataFrame:
