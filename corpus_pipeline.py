@@ -3,6 +3,7 @@
 Documents whose language cannot be told go first, then copies and near copies; the sources that are
 left are mixed to their target weights, and the mix is packed into padded batches. Every stage but the
 last returns the columns of `documents`, and its result is written out before the next one reads it.
+Further columns pass through unchanged, whatever their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from spendframe.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is told with confidence. Languages are learnt from labelled rows."""
-    found = language.identify(docs, language.learn_dictionaries(docs))
-    return found.where("lang_accepted").select(*docs.columns)
+    """Documents whose language is told with confidence. Languages are learnt from labelled rows.
+
+    Null texts and texts without a letter have no language, so they go.
+    """
+    rows = docs.select("text", F.struct("*").alias("document"))
+    found = language.identify(rows, language.learn_dictionaries(docs))
+    return found.where("lang_accepted").select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,10 +39,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """The documents of the mix, each as many times as the mix takes it."""
     sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
     taken = mixing.mix(jobs.with_quality(spark, sized, tables_dir)).groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
-    times = taken.where("epochs > 0").select(F.col("doc_id").alias("_doc_id"), "epochs")
-    repeats = F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("_epoch")
-    mixed = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return mixed.select(*docs.columns, repeats).drop("_epoch")
+    times = taken.where("epochs > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
+    return docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))).select("d.*")
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", buc
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """The rows of `docs` that stay, one for each distinct text, with their columns unchanged."""
     index = build_index(docs, doc_id, text, bucket_texts)
-    stays = index.select(F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_sha"))
-    here = docs.withColumn("_text_sha256", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    same = F.col(doc_id).eqNullSafe(F.col("_keep_id")) & (F.col("_text_sha256") == F.col("_sha"))
-    return here.join(stays, same, "left_semi").dropDuplicates([doc_id, "_text_sha256"]).drop("_text_sha256")
+    digest = "_" * max(map(len, docs.columns)) + "_sha256"  # longer than any column's name
+    here = docs.withColumn(digest, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    same = F.col(f"d.{doc_id}").eqNullSafe(F.col("i.keep_id")) & (F.col(f"d.{digest}") == F.col("i.text_sha256"))
+    return here.alias("d").join(index.alias("i"), same, "left_semi").dropDuplicates([doc_id, digest]).drop(digest)

@@ -257,5 +257,5 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of `docs` whose id is the smallest of their class, with their columns unchanged."""
     classes = find_near_copies(docs.select("doc_id", "text"))
-    stays = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_stays"))
-    return docs.join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
+    stays = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
+    return docs.alias("d").join(stays.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left_semi")
