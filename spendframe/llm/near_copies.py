@@ -34,7 +34,7 @@ RECALL = 0.999
 DEPTH = 3  #: splits that a run can make
 BUCKET_ROWS = 1_000  #: a bucket with more texts is split again while the run has samples left
 SKETCH_BYTES = 128
-LOOSE = 0.65  #: sketches this alike may belong to texts of SIMILARITY
+LOOSE = 0.6  #: sketches this alike may belong to texts of SIMILARITY
 SAME = 0.97  #: what is this alike to a text is covered by the comparisons of that text
 BLOCK_ROWS = 512
 TASK_CHARS = 8_000_000
@@ -45,6 +45,11 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**2))
 
 _BINS = np.arange(SKETCH_BYTES, dtype=np.uint64) << np.uint64(64 - int(math.log2(SKETCH_BYTES)))
 
+#: For each range of hashes, itself and then all others in an order of its own.
+_LENDERS = mix(np.arange(SKETCH_BYTES**2, dtype=np.uint64)).reshape(SKETCH_BYTES, SKETCH_BYTES)
+np.fill_diagonal(_LENDERS, 0)
+_LENDERS = np.argsort(_LENDERS, axis=1)
+
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text. A text of fewer than five words is one shingle."""
@@ -58,9 +63,16 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """A byte for each range of hashes, from the smallest one in it; alike sets have alike bytes."""
+    """A byte for each range of hashes, from the smallest one in it; alike sets have alike bytes.
+
+    An empty range borrows from the first filled one in its own order. So the shingles of a short text
+    fill about as many bytes each, and the share of equal bytes stays near the similarity.
+    """
     place = np.searchsorted(shingles, _BINS)
-    least = shingles[place % len(shingles)]  # an empty range borrows from the next
+    filled = np.diff(place, append=len(shingles)) > 0
+    if not filled.all():
+        place = place[_LENDERS[np.arange(SKETCH_BYTES), filled[_LENDERS].argmax(1)]]
+    least = shingles[place]
     return (mix(least) & np.uint64(0xFF)).astype(np.uint8).tobytes()
 
 

@@ -52,16 +52,8 @@ def test_repeated_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in cut.collect()} == expected
 
 
-def test_near_copies(spark):
-    rng = random.Random(5)
-    rows = [(100, None), (101, ""), (102, "two words"), (103, "two  words"), (104, "other words")]
-    for group in range(12):
-        base = text(rng, 120).split()
-        for copy in range(4):
-            changed = list(base)
-            for at in rng.sample(range(120), copy):
-                changed[at] = "changed"
-            rows.append((group * 4 + copy, " ".join(changed)))
+def near_copy_classes(rows):
+    """(class, links) of every row, by comparing all pairs."""
 
     def shingles(t):
         w = (t or "").split()
@@ -74,11 +66,38 @@ def test_near_copies(spark):
             links.update((a, b))
             old, new = sorted((parent[a], parent[b]), reverse=True)
             parent = {i: new if p == old else p for i, p in parent.items()}
+    return {i: (parent[i], links[i]) for i in sets}
+
+
+def test_near_copies(spark):
+    rng = random.Random(5)
+    rows = [(100, None), (101, ""), (102, "two words"), (103, "two  words"), (104, "other words")]
+    for group in range(12):
+        base = text(rng, 120).split()
+        for copy in range(4):
+            changed = list(base)
+            for at in rng.sample(range(120), copy):
+                changed[at] = "changed"
+            rows.append((group * 4 + copy, " ".join(changed)))
+
     found = near_copies.find_near_copies(spark.createDataFrame(rows, DOCS)).collect()
-    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (parent[i], links[i]) for i in sets}
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == near_copy_classes(rows)
     assert len(found) == len(rows)
 
 
+def test_short_near_copies(spark):
+    rng, rows = random.Random(11), []
+    for pair in range(300):
+        size = 10 + pair % 41
+        shift = (size - 4) // 9  # as far as near copies can be moved against each other
+        base = text(rng, size + shift).split()
+        rows += [(2 * pair, " ".join(base[:size])), (2 * pair + 1, " ".join(base[shift:] if shift else base[1:]))]
+    found = near_copies.find_near_copies(spark.createDataFrame(rows, DOCS)).collect()
+    expected = near_copy_classes(rows)
+    assert sum(links for _, links in expected.values()) == len(rows)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == expected
+
+
 def test_nearest_is_exact_without_relaxing(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8)).round(1)
