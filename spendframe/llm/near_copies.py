@@ -4,7 +4,8 @@ Two texts are near copies if their sets of shingles (runs of five words) have a
 0.8 or more. The join finds candidates by splitting the corpus along sampled shingles: in each run a
 text follows the path of its own sample, and similar texts are likely to have drawn the same one.
 Buckets that are still crowded are split again on the next sample; small ones are compared by brute
-force on compact sketches. A pair of similarity s meets in a run with chance s for each split, so
+force on compact sketches, and those that stay crowded are dealt into blocks that are compared two by
+two, each two in a group of their own. A pair of similarity s meets in a run with chance s for each split, so
 repeated runs bring the share of missed pairs below `1 - RECALL`.
 
 What meets and looks alike forms loose groups, which only say where links can be. Within them the whole
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3  #: splits that a run can make
-BUCKET_ROWS = 1_000  #: a bucket with more texts is split again while the run has samples left
+BUCKET_ROWS = 1_000  #: a bucket with more texts is split again while the run has samples left, then dealt into blocks
 SKETCH_BYTES = 128
 LOOSE = 0.6  #: sketches this alike may belong to texts of SIMILARITY
 SAME = 0.97  #: what is this alike to a text is covered by the comparisons of that text
@@ -106,7 +107,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _chosen_paths(texts: DataFrame) -> DataFrame:
-    """(key, doc_id): the bucket of every text in every run, crowded ones split on further samples."""
+    """(key, doc_id): the bucket of every text in every run, crowded ones split on further samples.
+
+    A bucket that is crowded after the last split has a key for every two of its blocks.
+    """
     run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
     own = F.slice("samples", F.col("run") * DEPTH + 1, F.lit(DEPTH))
     paths = texts.select("doc_id", "samples", run).select("doc_id", own.alias("samples"), F.xxhash64("run", own[0]).alias("key"))
@@ -116,7 +120,14 @@ def _chosen_paths(texts: DataFrame) -> DataFrame:
         deeper = F.when(F.col("crowded"), F.xxhash64("key", F.col("samples")[split])).otherwise(F.col("key"))
         paths = paths.join(crowded, "key", "left").select("doc_id", "samples", deeper.alias("key"))
     paths = stored(paths.select("doc_id", "key"), "near-copies-paths")
-    return paths.join(paths.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
+    blocks = F.ceil(F.col("count") / BUCKET_ROWS).alias("blocks")
+    shared = paths.join(paths.groupBy("key").count().where("count > 1").select("key", blocks), "key")
+    block, last = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("blocks") - 1
+    # a lone block meets itself; of several, each meets all others, and its own texts along with them
+    others = F.when(last == 0, F.array(last)).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), last), F.col("block")))
+    dealt = shared.withColumn("block", block).select("*", F.explode(others).alias("other"))
+    two = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(F.when(last == 0, F.col("key")).otherwise(two).alias("key"), "doc_id")
 
 
 def alike(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:

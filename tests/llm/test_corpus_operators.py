@@ -98,6 +98,22 @@ def test_short_near_copies(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == expected
 
 
+def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUCKET_ROWS", 20)
+    rng = random.Random(13)
+    base, rows = text(rng, 150).split(), []
+    for i in range(150):
+        changed = list(base)
+        for at in rng.sample(range(150), 2):
+            changed[at] = f"changed{i}"
+        rows.append((i, " ".join(changed)))
+    docs = spark.createDataFrame(rows, DOCS)
+    buckets = near_copies._chosen_paths(near_copies.signatures(docs)).groupBy("key").count()
+    assert max(r["count"] for r in buckets.collect()) <= 3 * 20  # two blocks, unevenly filled
+    found = near_copies.find_near_copies(docs).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == near_copy_classes(rows)
+
+
 def test_nearest_is_exact_without_relaxing(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8)).round(1)
