@@ -41,8 +41,8 @@ BLOCK_ROWS = 512
 TASK_CHARS = 8_000_000
 _CELLS = 8_000_000
 
-#: Runs until pairs of SIMILARITY are found with chance RECALL, though a second split is needed.
-RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**2))
+#: Runs until pairs of SIMILARITY are found with chance RECALL, though every split is needed.
+RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
 
 _BINS = np.arange(SKETCH_BYTES, dtype=np.uint64) << np.uint64(64 - int(math.log2(SKETCH_BYTES)))
 

@@ -98,6 +98,11 @@ def test_short_near_copies(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == expected
 
 
+def test_runs_find_pairs_that_need_every_split():
+    missed = (1 - near_copies.SIMILARITY**near_copies.DEPTH) ** near_copies.RUNS
+    assert missed <= 1 - near_copies.RECALL + 1e-12
+
+
 def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BUCKET_ROWS", 20)
     rng = random.Random(13)
