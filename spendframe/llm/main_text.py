@@ -9,13 +9,16 @@ links not counted.
 
 "Around" is the element that holds the path's blocks and, where the page marks its article, every
 element from there up to the mark; what is outside the mark is then not compared. Elements that say
-what they are (nav, footer, aside, a "cookie-notice" class, ...) are left out before.
+what they are (nav, footer, aside, a "cookie-notice" class, ...) are left out before. A class or id can
+also tell what an element has around it ("has-sidebar", "comments-open"), so it does not count on an
+article, nor on what holds most of the page's, the main element's or the longest article's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -63,6 +66,8 @@ class _Element:
     path: str
     aside: bool
     article: bool
+    labelled: tuple[int, ...] = ()  #: it and the elements above it whose labels are those of an aside
+    wholes: tuple[tuple[str, int], ...] = (("", 0),)  #: the page, and the articles and main elements it is in
 
 
 @dataclass
@@ -73,6 +78,8 @@ class _Block:
     article: bool
     text: str
     linked: int = 0
+    labelled: tuple[int, ...] = ()
+    wholes: tuple[tuple[str, int], ...] = ()
 
 
 @dataclass
@@ -88,15 +95,32 @@ class _Path:
         return (self.chars - self.linked) / self.blocks * (1 + self.marks / self.blocks)
 
 
-def _element(parent: _Element | None, name: str, attributes: str) -> _Element:
+def _element(parent: _Element, name: str, attributes: str, at: int) -> _Element:
     labels = [a or b or c for a, b, c in _LABELS.findall(attributes)]
     words = {w.lower() for label in labels for w in _LABEL_WORDS.findall(label)}
-    article = bool(parent and parent.article) or name in _ARTICLE_TAGS
-    aside = bool(parent and parent.aside) or name in _ASIDE_TAGS or name == "header" and not article
-    if name not in ("html", "body") and words & _ASIDE_LABELS:
-        aside = True
+    article = parent.article or name in _ARTICLE_TAGS
+    aside = parent.aside or name in _ASIDE_TAGS or name == "header" and not article
+    labelled, wholes = parent.labelled, parent.wholes
+    if name in _ARTICLE_TAGS:
+        wholes += ((name, at),)
+    elif name not in ("html", "body") and words & _ASIDE_LABELS:
+        labelled += (at,)
     shown = name + "".join(f".{w}" for w in sorted(words))
-    return _Element(name, f"{parent.path if parent else ''}/{shown}", aside, article)
+    return _Element(name, f"{parent.path}/{shown}", aside, article, labelled, wholes)
+
+
+def _settle_labels(blocks: list[_Block]) -> None:
+    """Mark the blocks in labelled elements as asides, unless the element holds most of a whole."""
+    sizes, held = Counter(), Counter()
+    for b in blocks:
+        if not b.aside:
+            for whole in b.wholes:
+                sizes[whole] += len(b.text)
+                held.update({(whole, label): len(b.text) for label in b.labelled})
+    longest = max((w for w in sizes if w[0] == "article"), key=sizes.get, default=None)
+    kept = {label for (whole, label), size in held.items() if (whole[0] != "article" or whole == longest) and 2 * size > sizes[whole]}
+    for b in blocks:
+        b.aside = b.aside or not kept.issuperset(b.labelled)
 
 
 def text_blocks(page: str) -> list[_Block]:
@@ -113,7 +137,7 @@ def text_blocks(page: str) -> list[_Block]:
             top, above = stack[-1], stack[-2] if len(stack) > 1 else root
             around = {above.path, *(e.path for e in stack if e.article)}
             own_links = 0 if _HEADING.fullmatch(top.name) else linked
-            blocks.append(_Block(top.path, tuple(around), top.aside, top.article, text, own_links))
+            blocks.append(_Block(top.path, tuple(around), top.aside, top.article, text, own_links, top.labelled, top.wholes))
         pieces.clear()
         linked = 0
 
@@ -159,8 +183,9 @@ def text_blocks(page: str) -> list[_Block]:
                     del stack[i:]
                     break
         if name not in _VOID:
-            stack.append(_element(stack[-1], name, found["rest"] or found["rest2"] or ""))
+            stack.append(_element(stack[-1], name, found["rest"] or found["rest2"] or "", at))
     close_block()
+    _settle_labels(blocks)
     return blocks
 
 
