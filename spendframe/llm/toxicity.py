@@ -1,13 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
 A text is compared with labelled examples by the cosine of their TF-IDF vectors, and the most similar
-ones vote with their similarity. The examples are kept as an inverted index in blocks: for every word
-and block the largest weight is known, which bounds how similar anything in the block can be. A block
-is skipped for a text once its bound is below the similarity of the neighbours found, so the
-neighbours are exactly the nearest.
-
-Examples, and the words that tell the two labels apart, come from a bounded sample of labelled texts
-(`examples_per_label` of each label). How rare a word is gets counted over all documents.
+ones vote with their similarity. The examples are kept as an inverted index of all their words, in
+blocks: for every word and block the largest weight is known, which bounds how similar anything in the
+block can be. A block is skipped for a text once its bound is below the similarity of the neighbours
+found, so the neighbours are exactly the nearest.
+
+Examples are a bounded sample of labelled texts (`examples_per_label` of each label). How rare a word is
+gets counted over all documents. Every word counts, and one that tells the examples' labels apart counts
+more, or a text's topic would outweigh its tone. Words of a text that no example has would only scale all its
+similarities alike, so they are left out of its length.
 """
 
 from __future__ import annotations
@@ -23,9 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXAMPLES_PER_LABEL = 2_000
-VOCABULARY = 512
-#: Least chi-squared of a word and the label; a lower one is common among thousands of words by chance.
-LEAST_STRENGTH = 30.0
+LABEL_WEIGHT = 0.1  #: by how much a word's weight grows with its chi-squared of word and label
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
 
@@ -36,65 +36,105 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def term_weights(texts: pd.Series, vocabulary: dict[str, int], rarity: np.ndarray) -> np.ndarray:
-    """A TF-IDF vector of length 1 for each text; all zero for a text without known words."""
-    weights = np.zeros((len(texts), len(vocabulary)), np.float32)
-    for row, text in enumerate(texts):
-        for term, times in Counter(map(vocabulary.get, _words(text))).items():
-            if term is not None:
-                weights[row, term] = (1 + np.log(times)) * rarity[term]
-    length = np.sqrt((weights**2).sum(1, keepdims=True))
-    return np.divide(weights, length, out=weights, where=length > 0)
+def term_weights(text: str | None, vocabulary: dict[str, int], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The known words of a text and their TF-IDF weights, a vector of length 1; empty without any."""
+    counts = {vocabulary[w]: n for w, n in Counter(_words(text)).items() if w in vocabulary}
+    terms = np.fromiter(counts, np.int64, len(counts))
+    weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * rarity[terms]
+    return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at `start` and have `size` places."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by block. Made by `learn`; small enough to ship to every task."""
+    """Labelled examples by word and block. Made by `learn`; small enough to ship to every task."""
 
     vocabulary: dict[str, int]
     rarity: np.ndarray
-    blocks: list[np.ndarray]  #: weights of each block's examples, by word
-    most: np.ndarray  #: largest weight of each word in each block
+    first: np.ndarray  #: first list of each word; a list has the word's examples in one block
+    block: np.ndarray  #: block of each list
+    most: np.ndarray  #: largest weight in each list
+    start: np.ndarray  #: first posting of each list
+    example: np.ndarray  #: example of each posting
+    weight: np.ndarray  #: weight of each posting
     toxic: np.ndarray  #: label of each example
     votes: np.ndarray  #: how many labelled texts each example stands for
-    without_words: float  #: share of toxic texts among those without a known word
+    without_words: float  #: share of toxic texts among those without a word
     ids: np.ndarray
 
-    def nearest(self, texts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and places of the `k` most similar examples; -1 where there are none."""
-        best = np.zeros((len(texts), k), np.float32)
-        found = np.full((len(texts), k), -1)
-        bounds = texts @ self.most
-        for b in np.argsort(-bounds.sum(0), kind="stable"):
-            open_ = np.flatnonzero(bounds[:, b] * (1 + 1e-5) > best[:, -1])
-            if not len(open_):
-                continue
-            near = np.concatenate([best[open_], texts[open_] @ self.blocks[b]], axis=1)
-            places = b * BLOCK_EXAMPLES + np.arange(self.blocks[b].shape[1])
-            places = np.concatenate([found[open_], np.broadcast_to(places, (len(open_), len(places)))], axis=1)
-            order = np.argsort(-near, axis=1, kind="stable")[:, :k]
-            best[open_] = np.take_along_axis(near, order, 1)
-            found[open_] = np.where(best[open_] > 0, np.take_along_axis(places, order, 1), -1)
-        return best, found
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities and places of the `k` most similar examples, or of all that share a word."""
+        sizes = self.first[terms + 1] - self.first[terms]
+        lists, weights = _ranges(self.first[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.block[lists]
+        bounds = np.bincount(blocks, weights * self.most[lists], -(-len(self.ids) // BLOCK_EXAMPLES))
+        near, least = np.zeros(len(self.ids)), 0.0
+        likely = np.zeros(len(bounds), bool)
+        likely[np.argsort(-bounds, kind="stable")[: 1 + len(bounds) // 8]] = True
+        for open_ in (likely, ~likely):
+            read = (open_ & (bounds * (1 + 1e-5) > least))[blocks]
+            sizes = self.start[lists[read] + 1] - self.start[lists[read]]
+            postings = _ranges(self.start[lists[read]], sizes)
+            near += np.bincount(self.example[postings], np.repeat(weights[read], sizes) * self.weight[postings], len(near))
+            least = np.partition(near, -k)[-k] if k < len(near) else 0.0
+        places = np.flatnonzero((near >= least) & (near > 0))
+        places = places[np.argsort(-near[places], kind="stable")[:k]]
+        return near[places], places
 
     def score(self, texts: pd.Series, k: int = NEIGHBOURS) -> pd.DataFrame:
         """`score` (0 to 1) and `evidence` (ids of the nearest examples) for each text."""
-        vectors = term_weights(texts, self.vocabulary, self.rarity)
-        if not len(self.toxic):
-            return pd.DataFrame({"score": np.full(len(texts), self.without_words), "evidence": [[]] * len(texts)})
-        near, places = self.nearest(vectors, k)
-        votes = np.where(places >= 0, near**2 * self.votes[places], 0.0)
-        total = votes.sum(1)
-        share = np.divide((votes * self.toxic[places]).sum(1), total, out=np.full(len(texts), self.without_words), where=total > 0)
-        return pd.DataFrame({"score": share.clip(0, 1), "evidence": [self.ids[p[p >= 0]].tolist() for p in places]})
-
-
-def learn(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_label: int = EXAMPLES_PER_LABEL,
-    vocabulary: int = VOCABULARY,
-) -> ExampleIndex:
+        scores, evidence = [], []
+        for text in texts:
+            near, places = self.nearest(*term_weights(text, self.vocabulary, self.rarity), k)
+            votes = near**2 * self.votes[places]
+            scores.append(min(1.0, float(votes @ self.toxic[places] / votes.sum())) if len(places) else self.without_words)
+            evidence.append(self.ids[places].tolist())
+        return pd.DataFrame({"score": np.array(scores, np.float64), "evidence": evidence})
+
+
+def label_strength(rows: list[tuple[int, int, str | None]], vocabulary: dict[str, int]) -> np.ndarray:
+    """Chi-squared of each word and the label, over examples (id, label, text)."""
+    seen, texts = np.zeros((2, len(vocabulary))), np.zeros(2)
+    for _, toxic, text in rows:
+        seen[toxic, np.array([vocabulary[w] for w in set(_words(text))], np.int64)] += 1
+        texts[toxic] += 1
+    if not texts.all():
+        return np.zeros(len(vocabulary))
+    either, every = seen.sum(0), texts.sum()
+    gap = seen[1] * (texts[0] - seen[0]) - seen[0] * (texts[1] - seen[1])
+    return gap**2 * every / (either * np.maximum(every - either, 1) * texts[0] * texts[1])
+
+
+def build_index(rows: list[tuple[int, int, str | None]], population: dict[int, int], vocabulary: dict[str, int], rarity: np.ndarray) -> ExampleIndex:
+    """Index examples (id, label, text) that stand for `population` texts of each label."""
+    sampled = Counter(toxic for _, toxic, _ in rows)
+    vectors = [(*term_weights(text, vocabulary, rarity), i, toxic) for i, toxic, text in rows]
+    bare = {y: population[y] / sampled[y] * sum(not len(t) and toxic == y for t, _, _, toxic in vectors) for y in sampled}
+    without_words = bare.get(1, 0.0) / sum(bare.values()) if any(bare.values()) else 0.0
+    # texts with as many words have weights of like size, so their blocks have tighter bounds
+    vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (len(v[0]), v[2], v[3]))
+    none = [np.zeros(0, np.int64)]
+    term = np.concatenate([v[0] for v in vectors] or none)
+    weight = np.concatenate([v[1] for v in vectors] or none).astype(np.float64)
+    example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
+    order = np.argsort(term, kind="stable")
+    term, weight, example = term[order], weight[order], example[order]
+    block = example // BLOCK_EXAMPLES
+    start = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else none[0]
+    return ExampleIndex(
+        vocabulary, rarity, np.searchsorted(term[start], np.arange(len(vocabulary) + 1)), block[start],
+        np.maximum.reduceat(weight, start) if len(term) else weight, np.r_[start, len(term)], example, weight,
+        np.array([v[3] for v in vectors], np.float64), np.array([population[v[3]] / sampled[v[3]] for v in vectors], np.float64),
+        without_words, np.array([v[2] for v in vectors], np.int64),
+    )
+
+
+def learn(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
     """Build the index from `labels` (doc_id, toxic) and `docs` (doc_id, text).
 
     Labels other than 0 and 1 are left out, as are labels without a document. Without any label the
@@ -103,63 +143,30 @@ def learn(
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     sample = labels.withColumn("place", drawn).where(F.col("place") <= examples_per_label).drop("place")
-    # the sample is bounded by examples_per_label; copies of a text would pass its chance words off as telling
+    # the sample is bounded by examples_per_label; copies of a text would take all places among the nearest
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["toxic", "text"])
 
-    @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(set(_words(t))), na_action=None)
-
-    per_label = labels.groupBy("toxic").count().collect()
-    population = {r.toxic: r["count"] for r in per_label}
-    here = {label: max(1, min(n, examples_per_label)) for label, n in population.items()}
-    of_toxic, of_clean = here.get(1, 1), here.get(0, 1)
-    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    # chi-squared of word and label, over the sample
-    both = of_toxic + of_clean
-    a, b = F.col("in_toxic"), F.col("in_clean")
-    gap = a * (of_clean - b) - b * (of_toxic - a)
-    strength = gap * gap * float(both) / ((a + b) * F.greatest(both - a - b, F.lit(1)) * float(of_toxic) * float(of_clean))
-    chosen = (
-        examples.select("toxic", F.explode(distinct_words("text")).alias("word"))
-        .groupBy("word")
-        .agg(toxic.cast("double").alias("in_toxic"), clean.cast("double").alias("in_clean"))
-        .where(strength >= LEAST_STRENGTH)
-        .orderBy(strength.desc(), "word")
-        .limit(vocabulary)
-    )
-    terms = {r.word: i for i, r in enumerate(chosen.select("word").collect())}
+    rows = [(r.doc_id, r.toxic, r.text) for r in examples.select("doc_id", "toxic", "text").collect()]
+    population = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    terms = {w: i for i, w in enumerate(sorted({w for _, _, text in rows for w in _words(text)}))}
+    known = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, rows = np.zeros(len(terms), np.int64), 0
+        terms = known.value
+        seen, count = np.zeros(len(terms) + 1, np.int64), 0
         for batch in batches:
-            rows += len(batch)
+            count += len(batch)
             for text in batch.text:
-                seen[[terms[w] for w in terms.keys() & set(_words(text))]] += 1
-        yield pd.DataFrame({"term": range(-1, len(terms)), "docs": [rows, *seen]})
-
-    counted = docs.select("text").mapInPandas(count_documents, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-    docs_with = {r.term: r.docs for r in counted.collect()}
-    rarity = np.log((1 + docs_with.get(-1, 0)) / np.array([1 + docs_with.get(i, 0) for i in range(len(terms))])) + 1e-3
-
-    @F.pandas_udf("array<float>")
-    def weights(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(term_weights(texts, terms, rarity)))
-
-    rows = sorted(examples.select("doc_id", "toxic", weights("text").alias("weights")).collect(), key=lambda r: (r.doc_id, r.toxic))
-    matrix = np.array([r.weights for r in rows], np.float32).reshape(len(rows), len(terms))
-    labels_, ids = np.array([r.toxic for r in rows], np.float64), np.array([r.doc_id for r in rows], np.int64)
-    sampled = Counter(labels_.astype(int).tolist())
-    votes = np.array([population[int(y)] / sampled[int(y)] for y in labels_])
-    worded = (matrix > 0).any(1)
-    bare = votes[~worded]
-    without_words = float((bare * labels_[~worded]).sum() / bare.sum()) if len(bare) else 0.0
-    matrix, labels_, votes, ids = matrix[worded], labels_[worded], votes[worded], ids[worded]
-    order = np.lexsort((ids, matrix.argmax(1) if matrix.size else ids))  # alike examples share blocks: tighter bounds
-    matrix, labels_, votes, ids = matrix[order], labels_[order], votes[order], ids[order]
-    blocks = [np.ascontiguousarray(matrix[i : i + BLOCK_EXAMPLES].T) for i in range(0, len(matrix), BLOCK_EXAMPLES)]
-    most = np.stack([b.max(1) for b in blocks], axis=1) if blocks else np.zeros((len(terms), 0), np.float32)
-    return ExampleIndex(terms, rarity, blocks, most, labels_, votes, without_words, ids)
+                seen[np.array([terms[w] for w in set(_words(text)) if w in terms], np.int64)] += 1
+        seen[-1] = count
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": found, "docs": seen[found]})
+
+    counted = docs.select("text").mapInPandas(count_documents, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    docs_with = np.zeros(len(terms) + 1, np.int64)
+    docs_with[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    rarity = np.log((1 + docs_with[-1]) / (1 + docs_with[:-1])) + 1e-3
+    return build_index(rows, population, terms, rarity * (1 + LABEL_WEIGHT * label_strength(rows, terms)))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text", k: int = NEIGHBOURS) -> DataFrame:
