@@ -1,11 +1,24 @@
-"""Corpus jobs: functions of (spark, tables_dir) over `documents`, `embeddings`, `pages` and `labels`."""
+"""Corpus jobs: functions of (spark, tables_dir) over `documents`, `embeddings`, `pages`, `labels` and `benchmark`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendframe.llm import exact_copies, language, main_text, mixing, near_copies, neighbours, packing, repeated_passages, secrets, toxicity
+from spendframe.llm import (
+    exact_copies,
+    language,
+    lexical_ranking,
+    main_text,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    repeated_passages,
+    secrets,
+    toxicity,
+    vector_products,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +120,14 @@ def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays: doc_id, keep_id, group_size, kept, text_sha256."""
     return exact_copies.find_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def largest_vector_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the largest product with every fiftieth vector: query_id, rank, vec_id, score."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_products.largest_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents closest in wording to every benchmark item: item_id, rank, doc_id, score."""
+    return lexical_ranking.rank_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
