@@ -26,7 +26,7 @@ from spendframe.operators import budgets as bd
 from spendframe.operators.imports import IMPORT_COLUMNS, import_rows
 from spendframe.operators import messages as ms
 from spendframe.operators import recurring as rc
-from spendframe.operators.categorize import build_history_index, history_rows
+from spendframe.operators.history import build_history_index, history_rows
 from spendframe.sources import rates as rt
 from spendframe.sources.ledger import clean_ledger, expense_rows, in_month, largest_ledger_id, lookback_start, new_id
 from spendframe.sources.store import path_exists
@@ -183,7 +183,7 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
     for the whole run. Appended rows go to ``sink/appended`` (keyed by
     message id, never twice), failed messages to ``sink/failed``.
     """
-    index = build_history_index(history_rows(history_ledger), materialize=True)
+    index = build_history_index(history_rows(history_ledger))
     top = largest_ledger_id(history_ledger)
     appended, failed = f"{paths.sink}/appended", f"{paths.sink}/failed"
 

@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows
-from spendframe.functions.text import display_merchant, merchant_candidate, money_text, normalize_note, tokenize_norm
+from spendframe.functions.text import (
+    display_merchant,
+    matched_merchants,
+    merchant_candidate,
+    money_text,
+    normalize_note,
+    tokenize_norm,
+)
 from spendframe.operators import categorize as cz
+from spendframe.operators import history as hs
 from spendframe.operators import messages as ms
 from spendframe.sources.tables import SCHEMAS
 
@@ -128,7 +136,7 @@ RECEIVED = dt.datetime(2026, 3, 20, 10, 0)
 def parse(spark, texts, history=None):
     msgs = spark.createDataFrame([(i, "u1", t, RECEIVED) for i, t in enumerate(texts, start=1)],
                                  SCHEMAS["quick_messages"])
-    hist = cz.history_rows(history if history is not None else ledger_rows(spark, [{"id": 999, "note": "x"}]))
+    hist = hs.history_rows(history if history is not None else ledger_rows(spark, [{"id": 999, "note": "x"}]))
     out = ms.categorize_messages(ms.parse_messages(msgs), hist)
     return {r["message_id"]: r.asDict() for r in out.collect()}
 
@@ -183,7 +191,7 @@ def test_parse_votes_with_history(spark):
     r = parse(spark, ["weekly shop xyz 12.00"], history)
     assert r[1]["category"] == "Food"
     rows = ledger_rows(spark, [{"id": 100, "note": "weekly shop xyz"}])
-    withh = cz.infer_with_history(rows, "note", cz.history_rows(history)).first()["guess"]
+    withh = cz.infer_with_history(rows, "note", hs.history_rows(history)).first()["guess"]
     assert (withh["category"], withh["reason"]) == ("Food", "history:Food:3")
 
 
@@ -228,18 +236,19 @@ def test_history_vote_matches_brute_force(spark, seed):
     rng = random.Random(seed)
     rows = []
     for i in range(1, 400):
-        words = [rng.choice(WORDS) for _ in range(rng.randint(0, 5))]
+        words = [rng.choice(WORDS) for _ in range(rng.randint(0, 5) if i % 20 else 15)]
         rows.append({"id": i, "user_id": rng.choice(["u1", "u2", "u3"]), "note": " ".join(words),
                      "category": rng.choice(["Food", "Cafe", "Sports", "Other"]),
                      "type": rng.choice(["expense", "expense", "income"]),
                      "date": dt.date(2025, 1, 1) + dt.timedelta(days=rng.randint(0, 400))})
     ledger = ledger_rows(spark, rows)
-    hist = cz.history_rows(ledger)
+    hist = hs.history_rows(ledger)
     got = {(r["user_id"], r["type"], r["norm"]): (r["category"], r["share"], r["matches"])
-           for r in cz.history_vote(hist.select("user_id", "type", "norm"), hist).collect()}
+           for r in hs.history_vote(hist.select("user_id", "type", "norm"), hist).collect()}
     probes = (hist.select("user_id", "type", "norm").distinct()
               .withColumn("tokens", tokenize_norm(F.col("norm")))
-              .withColumn("last_key", cz._last_matched_key(F.col("norm"), F.col("type"))).collect())
+              .withColumn("last_key", F.coalesce(F.try_element_at(F.transform(
+                  matched_merchants(F.col("norm"), F.col("type")), lambda r: r["key"]), F.lit(-1)), F.lit(""))).collect())
     notes = [(r["user_id"], r["type"], r["norm"], r["tokens"], r["last_key"]) for r in probes]
     past = [(r["user_id"], r["type"], r["norm"], r["category"], r["date"], r["id"]) for r in hist.collect()]
     expected = brute_vote(notes, past, None)
