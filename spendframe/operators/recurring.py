@@ -91,23 +91,44 @@ def recurring_sync(ledger: DataFrame, as_of: dt.date, entry_order: tuple[str, ..
     return _charge_rows(keys.where(F.col("in_current") == 0), F.col("cur_start"))
 
 
-def charges_between(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """The charges that syncing on each day from ``first_day`` to ``last_day`` would add.
+def subscription_state(ledger: DataFrame, since: dt.date) -> DataFrame:
+    """What later charges depend on, one row per subscription: its newest row and the periods that hold a row.
 
-    That is one charge for every subscription and period holding a day of the range, where the
-    subscription has no row in the period yet.
+    Periods that ended before the day ``since`` are left out.
     """
     subs = ledger.where((F.col("subscription") == 1) & (F.col("type") == "expense"))
+    period = period_start(F.col("date"), F.col("recurrence"))
+    current = period >= period_start(F.lit(since), F.col("recurrence"))
+    return subs.groupBy(*SUBSCRIPTION_KEY).agg(
+        F.max(F.struct("date", "id", "currency")).alias("newest"),
+        F.collect_set(F.when(current, period)).alias("charged"))
+
+
+def merge_subscriptions(older: DataFrame, newer: DataFrame, since: dt.date) -> DataFrame:
+    """The state of subscriptions after more rows: two ``subscription_state`` tables in one."""
+    current = period_start(F.lit(since), F.col("recurrence"))
+    merged = older.unionByName(newer).groupBy(*SUBSCRIPTION_KEY).agg(
+        F.max("newest").alias("newest"), F.array_distinct(F.flatten(F.collect_list("charged"))).alias("charged"))
+    return merged.withColumn("charged", F.filter("charged", lambda period: period >= current))
+
+
+def charges_between(ledger: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The charges that syncing on each day from ``first_day`` to ``last_day`` would add."""
+    return charges_due(subscription_state(ledger, first_day), first_day, last_day)
+
+
+def charges_due(subscriptions: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """One charge for every subscription and period that holds a day of the range but no row of the subscription.
+
+    ``subscriptions`` is a ``subscription_state`` since ``first_day`` or earlier.
+    """
     unit = period_unit(F.col("recurrence"))
     first, last = (period_start(F.lit(day), F.col("recurrence")) for day in (first_day, last_day))
     periods = (F.when(unit == "week", F.sequence(first, last, F.expr("interval 7 days")))
                .when(unit == "year", F.sequence(first, last, F.expr("interval 1 year")))
                .otherwise(F.sequence(first, last, F.expr("interval 1 month"))))
-    charged = period_start(F.col("date"), F.col("recurrence"))
-    keys = subs.groupBy(*SUBSCRIPTION_KEY).agg(
-        F.max(F.struct("date", "id", "currency"))["currency"].alias("currency"),
-        F.collect_set(F.when((charged >= first) & (charged <= last), charged)).alias("charged"))
-    due = keys.select(*SUBSCRIPTION_KEY, "currency", F.explode(F.array_except(periods, "charged")).alias("period"))
+    missing = F.explode(F.array_except(periods, "charged")).alias("period")
+    due = subscriptions.select(*SUBSCRIPTION_KEY, F.col("newest.currency").alias("currency"), missing)
     return _charge_rows(due, F.col("period"))
 
 

@@ -27,16 +27,41 @@ def income_flag(type_col: Column, amount_col: Column) -> Column:
     return (F.lower(type_col) == F.lit("income")) | (amount_col < 0)
 
 
+#: Repeated ids up to which every task gets a list of them.
+FEW_REPEATS = 100_000
+
+
+def one_per_id(rows: DataFrame, few: int = FEW_REPEATS) -> DataFrame:
+    """Rows without the copies of an id. Copies are identical, so any of them may stay.
+
+    Few ids repeat. They are found first, from the ids alone, and only their rows are brought together;
+    all others stay where they were read, neither moved nor sorted. A list of repeated ids too long for
+    every task is hashed by id instead, which moves the rows but does not sort them either.
+    """
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("id")
+    listed = repeated.limit(few + 1).collect()
+    if not listed:
+        return rows
+    if len(listed) <= few:
+        ids = F.broadcast(rows.sparkSession.createDataFrame(listed, repeated.schema))
+    else:
+        ids = repeated.hint("shuffle_hash")
+    copies = rows.join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return rows.join(ids, "id", "left_anti").unionByName(copies)
+
+
 def clean_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned ledger rows: one per id, dated, with defaults for missing fields.
 
-    Copies of a row share its id and are identical, so one per id is kept,
-    by an aggregate on ``id``. ``extra`` names more stored columns to carry along.
+    ``extra`` names more stored columns to carry along.
     """
-    dated = raw.where(F.col("date").isNotNull()).select(*LEDGER_COLUMNS, *extra)
-    one_per_id = dated.dropDuplicates(["id"])
+    return with_defaults(one_per_id(raw.where(F.col("date").isNotNull()).select(*LEDGER_COLUMNS, *extra)), extra)
+
+
+def with_defaults(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Dated ledger rows with defaults for missing fields and the type their amount tells."""
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))
-    return one_per_id.select(
+    return rows.select(
         "id",
         "user_id",
         "date",
@@ -119,25 +144,17 @@ def in_month(date_col: Column, as_of: dt.date) -> Column:
     return (date_col >= F.lit(start)) & (date_col < F.lit(nxt))
 
 
-#: Jobs that add rows to a ledger. Each takes every fourth id, beginning at a place of its own.
-ROW_ORIGINS = ("change", "csv", "message", "charge")
-
-
-def new_id(top: int, origin: str, number: Column) -> Column:
-    """An id above ``top`` that no job of another origin gives out.
-
-    ``number`` is not negative and differs for all rows of the job, so rows of
-    several jobs can share one ledger though all began from the same ``top``.
-    """
-    step = len(ROW_ORIGINS)
-    first = (top // step + 1) * step + ROW_ORIGINS.index(origin)
-    return F.lit(first).cast("bigint") + number * step
-
-
 def largest_ledger_id(rows: DataFrame) -> int:
     return int(rows.agg(F.max("id")).first()[0] or 0)
 
 
+def largest_stored_id(spark: SparkSession, tables_dir: str) -> int:
+    """The largest id of the stored ledger and of the one the session names instead, which may have grown."""
+    top = largest_ledger_id(read_table(spark, tables_dir, "expenses"))
+    current = spark.conf.get(LEDGER_CONF, None)
+    return max(top, largest_ledger_id(spark.read.parquet(current))) if current else top
+
+
 @dataclass
 class LedgerLoad:
     """Result of a ledger load: the written, cleaned ledger and what was dropped."""
@@ -152,13 +169,22 @@ def load_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     Set ``spendframe.ledger`` to the written folder and later jobs read it
     instead of cleaning the raw export again. Partitioning by month lets date
-    filters prune whole folders; rows are gathered by month before writing, and
-    a month too large for one task is split over several.
+    filters prune whole folders. How many rows had no date is written next to them,
+    in ``_dropped``, which readers of the ledger pass over.
     """
     raw = read_table(spark, tables_dir, "expenses")
     dateless = raw.where(F.col("date").isNull()).count()
     out = out_dir or new_run_folder(spark, "ledger")
-    cleaned = clean_ledger(raw).withColumn("month", F.date_format("date", "yyyy-MM"))
-    cleaned.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(out)
-    written = spark.read.parquet(out).select(*LEDGER_COLUMNS)
-    return LedgerLoad(out, written, dateless)
+    write_by_month(clean_ledger(raw), out)
+    dropped = spark.createDataFrame([("no date", dateless)], "reason string, stored_rows long")
+    dropped.coalesce(1).write.parquet(f"{out}/_dropped")
+    return LedgerLoad(out, spark.read.parquet(out).select(*LEDGER_COLUMNS), dateless)
+
+
+def write_by_month(ledger: DataFrame, path: str) -> None:
+    """Write a cleaned ledger the way ``read_ledger`` expects it: one folder for each month of ``date``.
+
+    Rows are gathered by month first, and a month too large for one task is split over several.
+    """
+    by_month = ledger.withColumn("month", F.date_format("date", "yyyy-MM")).hint("rebalance", "month")
+    by_month.write.mode("errorifexists").partitionBy("month").parquet(path)

@@ -4,9 +4,10 @@ The app stays current by recomputing after every write; here the same work
 runs continuously over arriving files. Each job reads a folder of Parquet
 files as a stream, keeps its progress in a checkpoint folder, and writes
 through ``foreachBatch`` in an idempotent way: a micro-batch replayed after a
-restart rewrites exactly the files of its own batch id, and rows keyed by a
-message, upload or ledger id are appended at most once. Every job's final
-state equals its batch counterpart over the whole input.
+restart rewrites exactly the files of its own batch id. Ids seen before are
+kept in a state store on disk, so rows delivered again are dropped without
+reading earlier output, and a batch takes as long however much came before.
+Every job's final state equals its batch counterpart over the whole input.
 
 Calendar months cannot be expressed with ``window()``, and any date may be
 entered at any time, so the monitors keep one state row per user and month
@@ -28,7 +29,8 @@ from spendframe.operators import messages as ms
 from spendframe.operators import recurring as rc
 from spendframe.operators.history import build_history_index, history_rows
 from spendframe.sources import rates as rt
-from spendframe.sources.ledger import clean_ledger, expense_rows, in_month, largest_ledger_id, lookback_start, new_id
+from spendframe.sources.ids import new_id, with_new_ids
+from spendframe.sources.ledger import expense_rows, in_month, largest_ledger_id, lookback_start, with_defaults
 from spendframe.sources.store import path_exists
 from spendframe.sources.tables import SCHEMAS
 
@@ -51,12 +53,22 @@ def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def run(query_builder, available_now: bool = True):
-    """Start a stream; with ``available_now`` process what has arrived, then stop."""
-    writer = query_builder
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run(spark: SparkSession, query_builder, available_now: bool = True):
+    """Start a stream; with ``available_now`` process what has arrived, then stop.
+
+    Its state is kept on the executors' disks instead of their memory. A stream keeps the store it began with.
+    """
+    writer = query_builder.trigger(availableNow=True) if available_now else query_builder
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if available_now:
         q.awaitTermination()
     return q
@@ -66,14 +78,40 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+# ---------------------------------------------------------------------------
+# Tables that change by key
+# ---------------------------------------------------------------------------
+
+#: Batches after which a table's current rows are written out together.
+SNAPSHOT_EVERY = 16
+
+
+def write_changes(changes: DataFrame, table: str, batch_id: int, key: list[str], every: int = SNAPSHOT_EVERY) -> None:
+    """Record the rows a batch changed. Now and then all current rows are written too, so that readers can start there."""
+    changes.write.mode("overwrite").parquet(_batch_path(f"{table}/changes", batch_id))
+    if batch_id % every == every - 1:
+        rows = current_rows(changes.sparkSession, table, key, before=batch_id)
+        rows.write.mode("overwrite").parquet(f"{table}/snapshots/through={batch_id}")
+
+
+def _newest_snapshot(spark: SparkSession, table: str, before: int | None) -> int:
+    """The last batch covered by a finished snapshot, or -1."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/snapshots/through=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    numbers = [int(f.getPath().getParent().getName().split("=")[1]) for f in found]
+    return max([n for n in numbers if before is None or n < before], default=-1)
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows that other batches appended. A batch that runs again after a crash does not see its own."""
-    rows = _read_or_none(spark, path)
-    return rows if rows is None else rows.where(F.col("batch") != batch_id)
+def current_rows(spark: SparkSession, table: str, key: list[str], before: int | None = None) -> DataFrame:
+    """The newest version of each key: from the last snapshot and the batches after it; older files aren't read.
+
+    ``before`` passes over snapshots of that batch and later ones.
+    """
+    through = _newest_snapshot(spark, table, before)
+    log = spark.read.parquet(f"{table}/changes").where(F.col("batch") > through)
+    if through >= 0:
+        log = log.unionByName(spark.read.parquet(f"{table}/snapshots/through={through}").withColumn("batch", F.lit(through)))
+    return latest_by_key(log, key).drop("batch")
 
 
 def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
@@ -89,22 +127,7 @@ def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
 def _clean_stream(raw: DataFrame) -> DataFrame:
     """Stream rows cleaned like the batch ledger; copies of an id are counted once."""
     deduped = raw.where(F.col("date").isNotNull()).dropDuplicates(["id"])
-    return clean_ledger_rows(deduped)
-
-
-def clean_ledger_rows(rows: DataFrame) -> DataFrame:
-    """``clean_ledger`` without its de-duplication (the stream de-duplicates with state)."""
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
-    return rows.select(
-        "id", "user_id", "date", amount.alias("amount"),
-        F.coalesce("category", F.lit("Other")).alias("category"),
-        F.coalesce("currency", F.lit("EUR")).alias("currency"),
-        F.coalesce("subscription", F.lit(0)).alias("subscription"),
-        F.coalesce("recurrence", F.lit("monthly")).alias("recurrence"),
-        F.coalesce("note", F.lit("")).alias("note"),
-        F.when((F.lower(F.col("type")) == "income") | (amount < 0), F.lit("income"))
-        .otherwise(F.lit("expense")).alias("type"),
-    )
+    return with_defaults(deduped)
 
 
 def start_budget_monitor(spark: SparkSession, paths: StreamPaths, budgets: DataFrame,
@@ -112,7 +135,7 @@ def start_budget_monitor(spark: SparkSession, paths: StreamPaths, budgets: DataF
     """Keep spend per user and month current, with the month's budget status.
 
     State: one row per id seen (for de-duplication) and per user and month.
-    Each micro-batch writes the months it changed to ``sink/batch=<id>``.
+    Each micro-batch writes the months it changed.
     """
     limits = budgets.select("user_id", F.col("monthly_limit").alias("limit"))
     monthly = (expense_rows(_clean_stream(read_stream(spark, "expenses", paths.source)))
@@ -125,16 +148,15 @@ def start_budget_monitor(spark: SparkSession, paths: StreamPaths, budgets: DataF
         out = (batch.join(limits, "user_id", "left")
                .select("user_id", "month", "spent", "limit", left.alias("left"))
                .withColumn("status", bd.budget_status(F.col("left"), F.col("limit"))))
-        out.write.mode("overwrite").parquet(_batch_path(paths.sink, batch_id))
+        write_changes(out, paths.sink, batch_id, ["user_id", "month"])
 
-    return run(monthly.writeStream.outputMode("update").foreachBatch(write_batch)
+    return run(spark, monthly.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", paths.checkpoint), available_now)
 
 
 def budget_monitor_state(spark: SparkSession, sink: str) -> DataFrame:
     """Current spend and status per user and month from the monitor's output."""
-    log = spark.read.parquet(sink)
-    return latest_by_key(log, ["user_id", "month"]).select("user_id", "month", "spent", "limit", "left", "status")
+    return current_rows(spark, sink, ["user_id", "month"]).select("user_id", "month", "spent", "limit", "left", "status")
 
 
 # ---------------------------------------------------------------------------
@@ -151,15 +173,15 @@ def start_category_budget_monitor(spark: SparkSession, paths: StreamPaths, as_of
              .groupBy("user_id", "category").agg(F.sum(F.abs("amount")).cast(MONEY).alias("cat_spent")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(paths.sink, batch_id))
+        write_changes(batch, paths.sink, batch_id, ["user_id", "category"])
 
-    return run(month.writeStream.outputMode("update").foreachBatch(write_batch)
+    return run(spark, month.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", paths.checkpoint), available_now)
 
 
 def category_budget_monitor_state(spark: SparkSession, sink: str, category_budgets: DataFrame) -> DataFrame:
     """This month's spend against each category limit, from the monitor's output."""
-    spent = latest_by_key(spark.read.parquet(sink), ["user_id", "category"])
+    spent = current_rows(spark, sink, ["user_id", "category"])
     active = spent.select("user_id").distinct()
     limits = bd.usable_category_limits(category_budgets).join(active, "user_id", "left_semi")
     s = F.coalesce(F.col("cat_spent"), F.lit(0).cast(MONEY))
@@ -188,18 +210,14 @@ def start_message_ingest(spark: SparkSession, paths: StreamPaths, history_ledger
     appended, failed = f"{paths.sink}/appended", f"{paths.sink}/failed"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropDuplicates(["message_id"])
-        done = _earlier_batches(spark, appended, batch_id)
-        if done is not None:
-            messages = messages.join(done.select("message_id"), "message_id", "left_anti")
-        parsed = ms.categorize_messages(durable(spark, ms.parse_messages(messages)), index=index)
+        parsed = ms.categorize_messages(durable(spark, ms.parse_messages(batch)), index=index)
         rows = ms.messages_to_transactions(parsed).withColumn("id", new_id(top, "message", F.col("message_id")))
         rows.write.mode("overwrite").parquet(_batch_path(appended, batch_id))
         (parsed.where(~F.col("ok")).select("message_id", "user_id", "note", "received_at")
          .write.mode("overwrite").parquet(_batch_path(failed, batch_id)))
 
-    stream = read_stream(spark, "quick_messages", paths.source)
-    return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
+    stream = read_stream(spark, "quick_messages", paths.source).dropDuplicates(["message_id"])
+    return run(spark, stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
                available_now)
 
 
@@ -211,25 +229,18 @@ def start_csv_import(spark: SparkSession, paths: StreamPaths, custom_categories:
                      available_now: bool = True):
     """Import CSV uploads as they arrive; each upload id is imported exactly once.
 
-    New rows get ids above ``top``, the ledger's largest, and above those of earlier batches.
+    New rows get ids above ``top``, the ledger's largest, from a range of ids of the batch's own.
     """
     appended, rejected = f"{paths.sink}/appended", f"{paths.sink}/rejected"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        uploads = batch.dropDuplicates(["upload_id"])
-        done = _earlier_batches(spark, appended, batch_id)
-        before = top
-        if done is not None:
-            before = max(top, largest_ledger_id(done))
-            uploads = uploads.join(done.select("upload_id").distinct(), "upload_id", "left_anti")
-        accepted, bad = import_rows(uploads, custom_categories)
-        (accepted.select(*IMPORT_COLUMNS)
-         .withColumn("id", new_id(before, "csv", F.monotonically_increasing_id()))
+        accepted, bad = import_rows(batch, custom_categories)
+        (with_new_ids(accepted.select(*IMPORT_COLUMNS), top, "csv")
          .write.mode("overwrite").parquet(_batch_path(appended, batch_id)))
         bad.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
 
-    stream = read_stream(spark, "csv_uploads", paths.source)
-    return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
+    stream = read_stream(spark, "csv_uploads", paths.source).dropDuplicates(["upload_id"])
+    return run(spark, stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
                available_now)
 
 
@@ -237,12 +248,15 @@ def start_csv_import(spark: SparkSession, paths: StreamPaths, custom_categories:
 # Rate refresh
 # ---------------------------------------------------------------------------
 
+RATE_KEY = ["rate_date", "base", "quote"]
+
+
 def start_rate_refresh(spark: SparkSession, paths: StreamPaths, available_now: bool = True):
     """Keep the daily rate table current: each batch rebuilds the days it touched.
 
     Raw payloads are kept under ``sink/payloads``; the days a batch touched are
     rebuilt from all payloads of those days and written to
-    ``sink/rates/batch=<id>``, so a later fetch of a day replaces its rates.
+    ``sink/rates``, so a later fetch of a day replaces its rates.
     """
     payload_store, rates_log = f"{paths.sink}/payloads", f"{paths.sink}/rates"
 
@@ -251,32 +265,47 @@ def start_rate_refresh(spark: SparkSession, paths: StreamPaths, available_now: b
         touched = batch.select(F.to_date("fetched_at").alias("rate_date")).distinct()
         stored = spark.read.parquet(payload_store).drop("batch")
         same_days = stored.join(touched, F.to_date(stored["fetched_at"]) == touched["rate_date"], "left_semi")
-        rt.daily_rates(same_days).write.mode("overwrite").parquet(_batch_path(rates_log, batch_id))
+        write_changes(rt.daily_rates(same_days), rates_log, batch_id, RATE_KEY)
 
     stream = read_stream(spark, "rate_payloads", paths.source)
-    return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
+    return run(spark, stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
                available_now)
 
 
 def rate_table_state(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(f"{sink}/rates")
-    return latest_by_key(log, ["rate_date", "base", "quote"]).select("rate_date", "base", "quote", "rate")
+    return current_rows(spark, f"{sink}/rates", RATE_KEY).select("rate_date", "base", "quote", "rate")
 
 
 # ---------------------------------------------------------------------------
 # Recurring sync
 # ---------------------------------------------------------------------------
 
-def _append_due_charges(spark: SparkSession, sink: str, first: dt.date, last: dt.date, batch_id: int) -> None:
-    """Append the charges due from ``first`` to ``last``, given the rows and charges so far."""
-    ledger = clean_ledger(spark.read.parquet(f"{sink}/ledger").drop("batch"))
-    earlier = _earlier_batches(spark, f"{sink}/charges", batch_id)
-    if earlier is not None:
-        ledger = ledger.unionByName(earlier.select(*ledger.columns))
-    top = largest_ledger_id(ledger)
-    (rc.charges_between(ledger, first, last)
-     .withColumn("id", new_id(top, "charge", F.monotonically_increasing_id()))
-     .write.mode("overwrite").parquet(_batch_path(f"{sink}/charges", batch_id)))
+#: What is kept between batches besides the subscriptions: the days that rows arrived on, and the largest id.
+PROGRESS = "first date, latest date, top long"
+
+
+def _append_due_charges(spark: SparkSession, sink: str, batch_id: int, number: int, first: dt.date, last: dt.date) -> None:
+    """Append the charges due from ``first`` to ``last``, given the subscriptions as of a batch and earlier charges.
+
+    They are kept under ``number``, whose earlier charges they replace.
+    """
+    subscriptions = spark.read.parquet(_batch_path(f"{sink}/subscriptions", batch_id))
+    due = rc.charges_due(subscriptions, first, last)
+    if path_exists(spark, f"{sink}/charges"):
+        # a period begins less than a year and a day before any day of it
+        recent = F.col("date") >= F.lit(first - dt.timedelta(days=366))
+        earlier = spark.read.parquet(f"{sink}/charges").where((F.col("batch") != number) & recent)
+        due = due.join(earlier.select(*rc.SUBSCRIPTION_KEY, "date"), [*rc.SUBSCRIPTION_KEY, "date"], "left_anti")
+    top = spark.read.parquet(_batch_path(f"{sink}/progress", batch_id)).first()["top"]
+    charges = with_new_ids(due.select(*rc.CHARGE_COLUMNS), top, "charge")
+    charges.write.mode("overwrite").parquet(_batch_path(f"{sink}/charges", number))
+
+
+def _last_batch(spark: SparkSession, sink: str) -> int:
+    """The number of the last batch whose state is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/progress/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
 
 
 def sync_day(spark: SparkSession, sink: str, day: dt.date) -> None:
@@ -285,41 +314,53 @@ def sync_day(spark: SparkSession, sink: str, day: dt.date) -> None:
     They are kept under a number below those of all batches, one for each day, so a second call
     replaces what the first one wrote.
     """
-    _append_due_charges(spark, sink, day, day, -day.toordinal())
+    _append_due_charges(spark, sink, _last_batch(spark, sink), -day.toordinal(), day, day)
 
 
 def start_recurring_sync(spark: SparkSession, paths: StreamPaths, as_of=None, available_now: bool = True):
-    """Grow a ledger copy from the stream and append due charges as each day passes.
+    """Follow all subscriptions in the stream and append due charges as each day passes.
 
     A day has passed once a row created on a later day arrives. Each batch covers all days up to
-    ``as_of`` that passed since the batch before; which ones is read from the stored rows, so a
-    batch that runs again covers the same days and rewrites its own charges. Charges appended
-    before count as ledger rows, so a subscription is charged once a period at most. ``sync_day``
-    settles the reporting day once all its rows are in.
+    ``as_of`` that passed since the batch before. It reads its own rows and the state that the batch
+    before left, one row per subscription, but no earlier ledger rows. State is kept by batch, so a
+    batch that runs again starts from the same state, covers the same days and rewrites its own
+    charges. Charges appended before count as ledger rows, so a subscription is charged once a period
+    at most. ``sync_day`` settles the reporting day once all its rows are in.
+
+    Spark's own timers are not used for the days: they follow a watermark, behind which rows that
+    arrive late would be dropped.
     """
     cap = resolve_as_of(spark, as_of)
+    subscriptions, progress = f"{paths.sink}/subscriptions", f"{paths.sink}/progress"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{paths.sink}/ledger", batch_id))
         created = F.to_date("created_at")
-        seen = spark.read.parquet(f"{paths.sink}/ledger").agg(
-            F.min(created).alias("first"), F.max(created).alias("latest"),
-            F.max(F.when(F.col("batch") < batch_id, created)).alias("before")).first()
-        if seen["latest"] is None:
-            return
-        first = seen["before"] or seen["first"]
-        last = min(seen["latest"] - dt.timedelta(days=1), cap)
+        seen = batch.agg(F.min(created).alias("first"), F.max(created).alias("latest"), F.max("id").alias("top"))
+        before = None
+        if path_exists(spark, _batch_path(progress, batch_id - 1)):
+            before = spark.read.parquet(_batch_path(progress, batch_id - 1)).first()
+            seen = seen.unionByName(spark.createDataFrame([before], PROGRESS)).agg(
+                F.min("first").alias("first"), F.max("latest").alias("latest"), F.max("top").alias("top"))
+        now = seen.first()
+        first = (before or now)["latest" if before else "first"] or cap
+        since = min(first, cap)
+        state = rc.subscription_state(with_defaults(batch.where(F.col("date").isNotNull())), since)
+        if before is not None:
+            state = rc.merge_subscriptions(spark.read.parquet(_batch_path(subscriptions, batch_id - 1)), state, since)
+        state.write.mode("overwrite").parquet(_batch_path(subscriptions, batch_id))
+        spark.createDataFrame([now], PROGRESS).write.mode("overwrite").parquet(_batch_path(progress, batch_id))
+        last = min((now["latest"] or first) - dt.timedelta(days=1), cap)
         if first <= last:
-            _append_due_charges(spark, paths.sink, first, last, batch_id)
+            _append_due_charges(spark, paths.sink, batch_id, batch_id, first, last)
 
     stream = read_stream(spark, "expenses", paths.source)
-    return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
+    return run(spark, stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint),
                available_now)
 
 
 def charges_of_day(spark: SparkSession, sink: str, day: dt.date) -> DataFrame:
-    """Appended charges due on ``day`` by the whole ledger; those that later rows made needless are left out."""
-    due = rc.recurring_sync(clean_ledger(spark.read.parquet(f"{sink}/ledger").drop("batch")), day)
+    """Appended charges due on ``day`` by all rows so far; those that later rows made needless are left out."""
+    due = rc.charges_due(spark.read.parquet(_batch_path(f"{sink}/subscriptions", _last_batch(spark, sink))), day, day)
     appended = spark.read.parquet(f"{sink}/charges").select(*rc.SUBSCRIPTION_KEY, "date")
     return due.join(appended, [*rc.SUBSCRIPTION_KEY, "date"], "left_semi").select(*rc.CHARGE_COLUMNS)
 

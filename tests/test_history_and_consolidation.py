@@ -8,10 +8,13 @@ from collections import Counter
 from decimal import Decimal
 
 from ledger_helpers import ledger_rows, users
+from pyspark.sql import functions as F
 
+from spendframe.context import LEDGER_CONF
 from spendframe.operators import budgets, recurring, taxonomy
 from spendframe.plans import ingest
 from spendframe.plans import recurring as recurring_jobs
+from spendframe.plans import reports
 from spendframe.sources.ledger import clean_ledger, read_ledger
 from spendframe.sources.rates import entered_amounts
 from spendframe.sources.tables import SCHEMAS
@@ -112,3 +115,17 @@ def test_consolidated_ledger_has_unique_ids(spark, sf001, tmp_path):
 def test_appended_charges_are_those_due(spark, sf001):
     appended, due = ingest.recurring_sync_append(spark, sf001), recurring_jobs.recurring_sync(spark, sf001)
     assert Counter(appended.collect()) == Counter(due.collect()) != Counter()
+
+
+def test_later_jobs_read_the_consolidated_ledger(spark, sf001, tmp_path):
+    imports = [ingest.csv_import(spark, sf001, str(tmp_path / name)).count() for name in ("first", "second")]
+    ids = spark.read.parquet(str(tmp_path / "first" / "appended"), str(tmp_path / "second" / "appended")).select("id")
+    assert ids.distinct().count() == sum(imports) > 0
+    ledger = ingest.ledger_consolidate(spark, sf001, str(tmp_path / "all"))
+    spark.conf.set(LEDGER_CONF, str(tmp_path / "all" / "ledger"))
+    try:
+        spent = reports.monthly_totals(spark, sf001).agg({"total": "sum"}).first()[0]
+    finally:
+        spark.conf.unset(LEDGER_CONF)
+    recent = (F.col("type") == "expense") & (F.col("date") >= F.lit(dt.date(2024, 3, 20)))
+    assert spent == ledger.where(recent).agg(F.sum(F.abs("amount"))).first()[0]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledger_helpers import ledger_rows, money, users, write_tables
 from spendframe.context import LEDGER_CONF
 from spendframe.plans import budgets, detect, ingest, recurring, reports, text
-from spendframe.sources.ledger import ROW_ORIGINS, load_ledger, new_id
+from spendframe.sources.ids import ROW_ORIGINS, new_id
+from spendframe.sources.ledger import load_ledger
 from spendframe.sources.tables import SCHEMAS
 
 NOON = dt.datetime(2026, 3, 1, 12)

@@ -87,7 +87,27 @@ def test_money_text(spark):
 
 def guess(spark, note, tx_type="expense"):
     rows = ledger_rows(spark, [{"note": note, "type": tx_type}])
-    return cz.category_infer(rows).first().asDict()
+    return cz.with_guess(rows).first()["guess"].asDict()
+
+
+def test_notes_are_scored_once(spark, tmp_path, monkeypatch):
+    folder, scored, score = str(tmp_path / "guesses"), [], cz.with_guess
+
+    def counted(rows, *args, **kwargs):
+        scored.extend(r["note"] for r in rows.select("note").collect())
+        return score(rows, *args, **kwargs)
+
+    monkeypatch.setattr(cz, "with_guess", counted)
+    for notes in (["pizza", "pizza", ""], ["pizza", "gym"], ["gym"]):
+        rows = ledger_rows(spark, [{"id": i, "note": n} for i, n in enumerate(notes)])
+        got = {r["id"]: r["category"] for r in cz.category_infer(rows, cz.guesses(spark, rows, folder)).collect()}
+        assert got == {i: {"pizza": "Cafe", "gym": "Sports", "": "Other"}[n] for i, n in enumerate(notes)}
+    assert sorted(scored) == ["", "gym", "pizza"]
+
+
+def test_lone_category_leads_by_its_score(spark):
+    g = guess(spark, "doctor")
+    assert len(g["scores"]) == 1 and 3 <= g["scores"][g["category"]] < 6 and g["confidence"] == "high"
 
 
 def test_infer_merchant(spark):
@@ -250,7 +270,7 @@ def test_history_vote_matches_brute_force(spark, seed):
               .withColumn("last_key", F.coalesce(F.try_element_at(F.transform(
                   matched_merchants(F.col("norm"), F.col("type")), lambda r: r["key"]), F.lit(-1)), F.lit(""))).collect())
     notes = [(r["user_id"], r["type"], r["norm"], r["tokens"], r["last_key"]) for r in probes]
-    past = [(r["user_id"], r["type"], r["norm"], r["category"], r["date"], r["id"]) for r in hist.collect()]
+    past = [tuple(r) for r in ledger.select("user_id", "type", normalize_note(F.col("note")), "category", "date", "id").collect()]
     expected = brute_vote(notes, past, None)
     assert got.keys() == expected.keys()
     for k in expected:
