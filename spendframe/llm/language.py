@@ -7,15 +7,16 @@ languages need nearly the same number of bytes the guess is marked as not accept
 
 The dictionaries are fitted on a bounded sample of labelled texts (`texts_per_language` slices of
 `slice_chars` characters for each language), so they stay small enough to ship to every task.
-Prediction reads whole texts, in blocks, and sees nothing but the text.
+Prediction encodes whole texts, in blocks, and sees nothing but the text. Blocks are short, so that each
+leans on the dictionary rather than on what came before it in the text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 300
 SLICE_CHARS = 800
-BLOCK_CHARS = 4096
+BLOCK_CHARS = 1024
 LEVEL = 3
 #: Guesses whose best two languages differ by a smaller share of the bytes are not accepted.
 MIN_MARGIN = 0.002
@@ -32,7 +33,8 @@ MIN_MARGIN = 0.002
 #: same, and keep zstandard from storing a short block as it is, which would tie all languages.
 LEAD_BYTES = 64
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")  # digits, fractions and the like are in no language
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str | None) -> str:
@@ -85,8 +87,8 @@ class Classifier:
 
     def guess(self, text: str | None) -> tuple[str, float, float]:
         """(language, score, margin); (UNKNOWN, 0, 0) for a text without letters."""
-        letters = " ".join(dict.fromkeys(_letters(text).split()))  # a repeated word tells nothing new
-        if not letters or not self.encoders:
+        letters = _letters(text)
+        if not self.encoders or not _LETTER.search(letters):
             return UNKNOWN, 0.0, 0.0
         blocks = [letters[i : i + BLOCK_CHARS].encode() for i in range(0, len(letters), BLOCK_CHARS)]
         sizes = sorted((sum(len(e.compress(lead + b)) for b in blocks), lang) for lang, (e, lead) in self.encoders.items())
