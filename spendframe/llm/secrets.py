@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendframe.llm.storage import stored
@@ -54,29 +54,28 @@ SERIAL_LIMIT = 2.6  #: standard deviations of serial correlation that a random s
 FALSE_DISCOVERIES = 0.01
 GRID = 4  #: steps of p-values for each power of ten
 
-_SPAN = "struct<start:int,form:int,end:int>"
+_TRIED = len(FORMS)  #: form of strings that are put to the tests
 
 
-def _spans(text: Column, pattern: str, group: int, least: int, form: int, hint: str) -> Column:
-    """Spans of a pattern's matches whose `group` has `least` characters, as (start, form, end).
+def _matches(text: Column, pattern: str, group: int, least: int, form: int, hint: str) -> Column:
+    """A pattern's matches in order: the text before each, its size, whether its `group` is long enough, and itself.
 
-    The text between matches gives their places: a match starts after all earlier matches and gaps.
+    The places of the matches follow from the sizes of all matches and gaps before them.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    sizes = F.zip_with(found, counted, lambda m, g: F.struct(F.length(m).alias("size"), F.length(g).alias("counted")))
-    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), sizes, lambda gap, m: F.struct(F.length(gap).alias("gap"), m["size"].alias("size"), m["counted"].alias("counted")))
-    none = F.array().cast(f"array<{_SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
-    def step(done: Column, m: Column) -> Column:
-        begin = done["at"] + m["gap"]
-        end = begin + m["size"]
-        span = F.struct(begin.alias("start"), F.lit(form).alias("form"), end.alias("end"))
-        spans = F.when(m["counted"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    return F.when(text.rlike(hint), F.aggregate(steps, start, step, lambda done: done["spans"])).otherwise(none)
+    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    sized = F.zip_with(found, counted, lambda m, g: F.struct(m.alias("token"), (F.length(g) >= least).alias("long_enough")))
+    # the last gap has no match after it
+    pairs = F.zip_with(F.split(text, pattern, -1), sized, lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("m")))
+    matches = F.transform(
+        F.filter(pairs, lambda x: x["m"].isNotNull()),
+        lambda x: F.struct(
+            F.lit(form).alias("form"), x["gap"].alias("gap"), F.length(x["m"]["token"]).alias("size"),
+            x["m"]["long_enough"].alias("long_enough"), F.when(F.lit(form == _TRIED), x["m"]["token"]).alias("token"),
+        ),
+    )
+    none = F.array().cast("array<struct<form:int,gap:int,size:int,long_enough:boolean,token:string>>")
+    return F.when(text.rlike(hint), matches).otherwise(none)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -84,41 +83,62 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070566 * z * z * z)))
 
 
-def word_chance(token: Column) -> Column:
-    """Chance that an ordinary word looks as random as `token`; 1 if it is a sequence or repetition."""
-    size = F.length(token).cast("double")
+def with_chance(strings: DataFrame) -> DataFrame:
+    """Add `chance`: that an ordinary word looks as random as `token`; 1 if it is a sequence or repetition.
+
+    Each step is a column of its own, so that it is worked out once for each string.
+    """
+    token, size = F.col("token"), F.length("token").cast("double")
 
     def evenness(alphabet: str) -> Column:
         letters = F.array(*map(F.lit, alphabet))
-        times = F.transform(letters, lambda c: size - F.length(F.replace(token, c, F.lit(""))))
-        squares = F.aggregate(times, F.lit(0.0), lambda total, n: total + n * n)
+        squares = F.aggregate("times", F.lit(0.0), lambda total, n: total + n * n)
         width = len(alphabet)
         statistic = width * squares / size - size  # chi-squared, against even use
         expected = (size - 1) * (width * WORD_COINCIDENCE - 1) + width - 1
         spread = width * F.sqrt(2 * (size - 1) / size * WORD_COINCIDENCE * (1 - WORD_COINCIDENCE) * (1 + 0.1 * size))
-        return (expected - statistic) / spread
+        return F.transform(letters, lambda c: size - F.length(F.replace(token, c, F.lit("")))), (expected - statistic) / spread
 
-    even = F.lit(None).cast("double")
+    times, even = F.lit(None), F.lit(None).cast("double")
     for pattern, alphabet in reversed(ENCODINGS):
-        even = F.when(token.rlike(pattern), evenness(alphabet)).otherwise(even)
+        count, value = evenness(alphabet)
+        times = F.when(token.rlike(pattern), count).otherwise(times)
+        even = F.when(F.size("times") == len(alphabet), value).otherwise(even)
 
     kinds = F.translate(
         F.regexp_replace(token, "[+/_-]", ""), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10
     )
-    places = F.greatest(F.length(kinds) - 1, F.lit(1)).cast("double")
-    switches = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+    places = F.greatest(F.length("kinds") - 1, F.lit(1)).cast("double")
+    switches = F.length(F.regexp_replace("kinds", r"(.)\1+", "$1")) - 1
     runs = (switches - 0.5 - places * WORD_SWITCHES) / F.sqrt(places * WORD_SWITCHES * (1 - WORD_SWITCHES))
 
-    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double"))
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    mean = total(codes) / size
-    centred = F.transform(codes, lambda x: x - mean)
-    products = F.zip_with(F.slice(centred, 1, F.size(centred) - 1), F.slice(centred, 2, F.size(centred) - 1), lambda a, b: a * b)
-    variance = total(F.transform(centred, lambda x: x * x))
-    serial = F.when(variance > 0, total(products) / variance * F.sqrt(size)).otherwise(float("inf"))
-
-    both = F.greatest(_upper_tail(even), F.lit(1e-300)) * F.greatest(_upper_tail(runs), F.lit(1e-300))
-    return F.when(F.abs(serial) > SERIAL_LIMIT, 1.0).otherwise(both * (1 - F.log(both)))
+    # sums over the characters' codes give mean, variance and correlation of neighbours in one pass
+    names = ("total", "squares", "products", "last")
+    start = F.struct(*(F.lit(0.0).alias(name) for name in names))
+
+    def add(sums: Column, x: Column) -> Column:
+        return F.struct(
+            (sums["total"] + x).alias("total"), (sums["squares"] + x * x).alias("squares"),
+            (sums["products"] + sums["last"] * x).alias("products"), x.alias("last"),
+        )
+
+    sums = F.aggregate(F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double")), start, add)
+    total, squares, products, last = (F.col(f"sums.{name}") for name in names)
+    mean = total / size
+    variance = squares - size * mean * mean
+    covariance = products - mean * (2 * total - F.ascii(F.left(token, F.lit(1))) - last) + (size - 1) * mean * mean
+    serial = F.when(F.col("variance") > 1e-6, covariance / F.col("variance") * F.sqrt(size)).otherwise(float("inf"))
+
+    both = F.greatest(_upper_tail(F.col("even")), F.lit(1e-300)) * F.greatest(_upper_tail(F.col("runs")), F.lit(1e-300))
+    steps = (
+        {"times": times, "kinds": kinds, "sums": sums},
+        {"even": even, "runs": runs, "variance": variance},
+        {"serial": serial, "both": both},
+        {"chance": F.when(F.abs("serial") > SERIAL_LIMIT, 1.0).otherwise(F.col("both") * (1 - F.log("both")))},
+    )
+    for columns in steps:
+        strings = strings.withColumns(columns)
+    return strings.drop(*(name for columns in steps[:-1] for name in columns))
 
 
 def _length_class(size: Column) -> Column:
@@ -149,37 +169,35 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ra
     are left out. A null text has no secrets. Repeated rows each get their own, equal, answer.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    known = [_spans(whole, p, g, n, i, h) for i, ((_, p, g, n), h) in enumerate(zip(FORMS, HINTS))]
-    tried = _spans(whole, CANDIDATE, 0, 20, len(FORMS), CANDIDATE)
-    placed = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.array_sort(F.concat(*known)).alias("known"),
-        F.transform(
-            tried,
-            lambda s: F.struct(s["start"].alias("start"), s["form"].alias("form"), s["end"].alias("end"), F.substring(whole, s["start"] + 1, s["end"] - s["start"]).alias("token")),
-        ).alias("tried"),
-    )
-    power = lambda token: F.floor(-GRID * F.log10(F.greatest(word_chance(token), F.lit(1e-60))))
+    known = [_matches(whole, p, g, n, i, h) for i, ((_, p, g, n), h) in enumerate(zip(FORMS, HINTS))]
+    tried = _matches(whole, CANDIDATE, 0, 0, _TRIED, CANDIDATE)
+    numbered = docs.select(F.col(doc_id).alias("doc_id"), F.concat(*known, tried).alias("matches"), F.monotonically_increasing_id().alias("row"))
+    matches = numbered.select("row", "doc_id", F.posexplode_outer("matches").alias("place", "m")).select("row", "doc_id", "place", "m.*")
+    # the strings themselves stay where they are: only their figures travel
+    step = F.floor(-GRID * F.log10(F.greatest("chance", F.lit(1e-60)))).cast("int")
+    figures = with_chance(matches).select("row", "doc_id", "place", "form", "gap", "size", "long_enough", F.when(F.col("token").isNotNull(), step).alias("step"))
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "form").orderBy("place")).cast("int")
     tested = stored(
-        placed.withColumn(
-            "tried",
-            F.transform(
-                "tried",
-                lambda s: F.struct(s["start"].alias("start"), s["form"].alias("form"), s["end"].alias("end"), power(s["token"]).cast("int").alias("step")),
-            ),
-        ),
+        figures.withColumn("end", end).select("row", "doc_id", "form", (F.col("end") - F.col("size")).alias("start"), "end", "long_enough", "step"),
         "secrets",
     )
-    strings = tested.select(F.explode("tried").alias("s")).groupBy(_length_class(F.col("s.end") - F.col("s.start")).alias("size"), "s.step").count()
+    strings = tested.where("step is not null").groupBy(_length_class(F.col("end") - F.col("start")).alias("size"), "step").count()
     limits = discovery_limits([tuple(r) for r in strings.collect()], rate)
     limit = F.create_map(*(F.lit(x) for pair in sorted(limits.items()) for x in pair)) if limits else F.create_map().cast("map<int,int>")
 
-    def found(s: Column) -> Column:
-        enough = F.coalesce(s["step"] >= F.try_element_at(limit, _length_class(s["end"] - s["start"])), F.lit(False))
-        return enough & ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-
-    spans = F.transform(F.filter("tried", found), lambda s: F.struct(s["start"].alias("start"), s["form"].alias("form"), s["end"].alias("end")))
-    return tested.select("doc_id", "known", spans.alias("random"))
+    is_known = F.col("long_enough") & (F.col("form") < _TRIED)
+    before, after = Window.partitionBy("row").orderBy("start", "form"), Window.partitionBy("row").orderBy(F.desc("start"), F.desc("form"))
+    open_end = F.max(F.when(is_known, F.col("end"))).over(before)
+    next_start = F.min(F.when(is_known, F.col("start"))).over(after)
+    overlaps = F.coalesce(F.col("open_end") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next_start") < F.col("end"), F.lit(False))
+    random = (F.col("step") >= F.try_element_at(limit, _length_class(F.col("end") - F.col("start")))) & ~overlaps
+    span = F.struct("start", "form", "end")
+    return (
+        tested.withColumn("open_end", open_end).withColumn("next_start", next_start)
+        .groupBy("row", "doc_id")
+        .agg(F.array_sort(F.collect_list(F.when(is_known, span))).alias("known"), F.array_sort(F.collect_list(F.when(random, span))).alias("random"))
+        .select("doc_id", "known", "random")
+    )
 
 
 def written(spans: Column) -> Column:
