@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,20 +35,26 @@ FEW_REPEATS = 100_000
 def one_per_id(rows: DataFrame, few: int = FEW_REPEATS) -> DataFrame:
     """Rows without the copies of an id. Copies are identical, so any of them may stay.
 
-    Few ids repeat. They are found first, from the ids alone, and only their rows are brought together;
-    all others stay where they were read, neither moved nor sorted. A list of repeated ids too long for
-    every task is hashed by id instead, which moves the rows but does not sort them either.
+    Few ids repeat. They are found first, from the ids alone, with the place in the files of the copy that
+    stays. All rows are then read once and filtered where they lie, neither moved nor sorted. A list of
+    repeated ids too long for every task is hashed by id instead, which moves the rows but does not sort
+    them either. Rows that don't come from files have no places; of these, copies are brought together.
     """
-    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("id")
-    listed = repeated.limit(few + 1).collect()
+    try:
+        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return rows.dropDuplicates(["id"])
+    kept = (placed.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("copies"), F.min("_place").alias("_kept"))
+            .where("copies > 1").select("_id", "_kept"))
+    listed = kept.limit(few + 1).collect()
     if not listed:
         return rows
     if len(listed) <= few:
-        ids = F.broadcast(rows.sparkSession.createDataFrame(listed, repeated.schema))
+        kept = F.broadcast(rows.sparkSession.createDataFrame(listed, kept.schema))
     else:
-        ids = repeated.hint("shuffle_hash")
-    copies = rows.join(ids, "id", "left_semi").dropDuplicates(["id"])
-    return rows.join(ids, "id", "left_anti").unionByName(copies)
+        kept = kept.hint("shuffle_hash")
+    stays = F.col("_kept").isNull() | (F.col("_place") == F.col("_kept"))
+    return placed.join(kept, F.col("id") == F.col("_id"), "left").where(stays).select(*rows.columns)
 
 
 def clean_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -55,7 +62,7 @@ def clean_ledger(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` names more stored columns to carry along.
     """
-    return with_defaults(one_per_id(raw.where(F.col("date").isNotNull()).select(*LEDGER_COLUMNS, *extra)), extra)
+    return with_defaults(one_per_id(raw.where(F.col("date").isNotNull())), extra)
 
 
 def with_defaults(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

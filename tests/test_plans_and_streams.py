@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 import tempfile
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money
 from spendframe.plans import budgets, detect, reports, text
-from spendframe.sources.ledger import read_expenses
+from spendframe.sources.ledger import one_per_id, read_expenses
 from spendframe.sources.tables import SCHEMAS
 from spendframe.streaming import jobs
 
@@ -132,3 +133,44 @@ def test_rate_refresh_stream_equals_batch(spark, odd_dir):
     streamed = jobs.rate_table_state(spark, paths.sink)
     batch = daily_rates(payloads)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+@pytest.mark.parametrize("job", [reports.monthly_totals, reports.category_totals, text.notes_normalize])
+def test_the_ledger_is_cleaned_without_sorting_or_moving_it(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "Sort" not in plan and "hashpartitioning(id#" not in plan
+
+
+def test_copies_of_an_id_are_dropped(spark, tmp_path):
+    rows = [{"id": i, "note": str(i)} for i in (1, 2, 2, 3, 3, 3, 4)]
+    ledger_rows(spark, rows).repartition(3).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    for result in (one_per_id(stored), one_per_id(stored, few=1), one_per_id(ledger_rows(spark, rows))):
+        assert sorted((r["id"], r["note"]) for r in result.collect()) == [(i, str(i)) for i in (1, 2, 3, 4)]
+    assert "Sort" not in plan_text(one_per_id(stored, few=1))
+
+
+def test_current_rows_start_at_the_last_snapshot(spark, tmp_path):
+    table, seen = str(tmp_path / "table"), {}
+    for batch in range(5):
+        changed = {k: batch for k in range(batch, batch + 3)}
+        seen.update(changed)
+        for _ in range(2):  # a batch may run again
+            rows = spark.createDataFrame(list(changed.items()), "k long, v long")
+            jobs.write_changes(rows, table, batch, ["k"], every=2)
+        current = jobs.current_rows(spark, table, ["k"])
+        assert {r["k"]: r["v"] for r in current.collect()} == seen
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "snapshots/through=3" in plan and re.search(r"PartitionFilters: [^]]*\(batch#\d+ > 3\)", plan)
+
+
+def test_messages_delivered_again_are_dropped_without_reading_output(spark, tmp_path):
+    # made-up messages
+    paths = jobs.StreamPaths(*[str(tmp_path / p) for p in ("in", "out", "progress")])
+    history = ledger_rows(spark, [{"id": 1, "note": "tea"}])
+    for delivered in ([1, 2, 2], [2, 3]):
+        rows = [(i, "u1", f"tea {i}.50", dt.datetime(2026, 3, 1)) for i in delivered]
+        spark.createDataFrame(rows, SCHEMAS["quick_messages"]).coalesce(1).write.mode("append").parquet(paths.source)
+        jobs.start_message_ingest(spark, paths, history)
+    assert sorted(r["message_id"] for r in jobs.appended_messages(spark, paths.sink).collect()) == [1, 2, 3]
+    assert [f.name for f in tmp_path.glob("progress/state/0/0/*.zip")]  # the disk-backed store writes these
