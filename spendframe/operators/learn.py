@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendframe.context import durable
-from spendframe.functions.text import normalize_note, tokenize_norm
+from spendframe.functions.text import merchant_candidate, normalize_note, tokenize_norm
 from spendframe.operators.categorize import built_in_valid, with_guess
-from spendframe.vocabulary import EXPENSE_CATEGORIES, INCOME_CATEGORIES
+from spendframe.vocabulary import EXPENSE_CATEGORIES, EXPENSE_MERCHANTS, INCOME_CATEGORIES, INCOME_MERCHANTS
 
 
 @dataclass
@@ -98,3 +98,29 @@ def train_and_predict_held_out(ledger: DataFrame, held_out_modulus: int = 10) ->
     is_held_out = F.col("id") % held_out_modulus == 0
     model = train(examples.where(~is_held_out))
     return predict(model, examples.where(is_held_out))
+
+
+def mine_merchant_rules(ledger: DataFrame, min_users: int = 5, min_share: float = 0.8) -> DataFrame:
+    """New merchant rules that most users would agree with: type, merchant, category, users, share.
+
+    Each user votes once per type and merchant, for the category most of their rows with it have (the first by
+    name on a tie). A rule needs ``min_users`` votes of which ``min_share`` agree. Merchants that have a rule
+    already are left out. Rows are counted by note first, so a note is taken apart once per user and category.
+    """
+    notes = (ledger.where(built_in_valid(F.col("type"), F.col("category")) & (F.col("note") != ""))
+             .groupBy("user_id", "type", "category", "note").agg(F.count(F.lit(1)).alias("n")))
+    norm = F.col("norm")
+    named = notes.withColumn("norm", normalize_note(F.col("note"))).withColumn(
+        "merchant", merchant_candidate(norm, tokenize_norm(norm), F.col("type")))
+    # stored, so that the filters below are not pushed into the reading of notes
+    by_category = durable(ledger.sparkSession, named.groupBy("user_id", "type", "merchant", "category").agg(F.sum("n").alias("n")))
+    votes = by_category.groupBy("user_id", "type", "merchant").agg(
+        F.min(F.struct((-F.col("n")).alias("fewest"), "category"))["category"].alias("category"))
+    agreed = votes.groupBy("type", "merchant", "category").agg(F.count(F.lit(1)).alias("agree"))
+    rules = agreed.groupBy("type", "merchant").agg(
+        F.sum("agree").alias("users"), F.max(F.struct("agree", "category")).alias("best"))
+    known = F.when(F.col("type") == "income", F.col("merchant").isin(list(INCOME_MERCHANTS))).otherwise(
+        F.col("merchant").isin(list(EXPENSE_MERCHANTS)))
+    share = F.col("best.agree") / F.col("users")
+    return (rules.where((F.col("users") >= min_users) & (share >= min_share) & (F.col("merchant") != "") & ~known)
+            .select("type", "merchant", F.col("best.category").alias("category"), "users", share.alias("share")))

@@ -172,3 +172,29 @@ def recurring_backfill(ledger: DataFrame, as_of: dt.date) -> DataFrame:
         "*", F.explode(F.transform(F.sequence(F.lit(0), count), nth)).alias("period"))
     missing = stepped.where((F.col("period") < F.col("cur_start")) | (F.col("in_current") == 0))
     return _charge_rows(missing, F.col("period"))
+
+
+#: Days between neighbouring payments of each period, ends included, and the step to the next payment.
+REGULAR_GAPS = {"weekly": (6, 8, "interval 7 days"), "monthly": (27, 33, "interval 1 month"),
+                "yearly": (360, 371, "interval 1 year")}
+
+
+def regular_payments(ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Payments and incomes that recur without being marked as subscriptions.
+
+    A series is a user's rows of one type, category and amount. It is regular with at least three dates if three
+    quarters of the gaps between them fit one period. The window runs over a series' distinct dates, not its rows.
+    """
+    series = ["user_id", "type", "category", "amount"]
+    dates = (ledger.where((F.col("subscription") != 1) & (F.col("amount") != 0) & (F.col("date") <= F.lit(as_of)))
+             .select(*series, "date").distinct())
+    gap = F.datediff("date", F.lag("date").over(Window.partitionBy(*series).orderBy("date")))
+    fits = [F.count(F.when(F.col("gap").between(lo, hi), 1)).alias(name) for name, (lo, hi, _) in REGULAR_GAPS.items()]
+    found = (dates.withColumn("gap", gap).groupBy(*series)
+             .agg(F.count(F.lit(1)).alias("dates"), F.max("date").alias("last_date"), *fits).where("dates >= 3"))
+    enough = {name: F.col(name) * 4 >= (F.col("dates") - 1) * 3 for name in REGULAR_GAPS}
+    period = F.coalesce(*[F.when(regular, F.lit(name)) for name, regular in enough.items()])
+    following = F.coalesce(*[F.when(F.col("period") == name, F.col("last_date") + F.expr(step))
+                             for name, (_, _, step) in REGULAR_GAPS.items()])
+    return (found.withColumn("period", period).where(F.col("period").isNotNull())
+            .select(*series, "period", "dates", "last_date", following.cast("date").alias("next_date")))

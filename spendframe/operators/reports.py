@@ -98,6 +98,11 @@ def cashflow_kpis(rows: DataFrame, users: DataFrame) -> DataFrame:
         F.max(F.when(is_exp, v)).alias("d_max"),
         F.count(F.lit(1)).alias("d_rows"),
     )
+    return kpis_of_days(days, users)
+
+
+def kpis_of_days(days: DataFrame, users: DataFrame) -> DataFrame:
+    """The figures of ``cashflow_kpis`` from one row per user and day."""
     per_user = days.groupBy("user_id").agg(
         F.sum("d_spent").alias("spent_sum"),
         F.sum("d_income").alias("income_sum"),

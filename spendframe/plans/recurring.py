@@ -42,3 +42,8 @@ def subscription_price_changes(spark: SparkSession, tables_dir: str) -> DataFram
 def recurring_backfill(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every missed charge since each subscription's last one (new rows only)."""
     return rc.recurring_backfill(read_ledger(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def regular_payments_find(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Payments and incomes that recur without being marked as subscriptions, with the next expected date."""
+    return rc.regular_payments(read_ledger(spark, tables_dir), resolve_as_of(spark, as_of))
