@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendframe.llm import exact_copies, mixing, near_copies, neighbours, packing, repeated_passages
@@ -32,6 +33,23 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values()))
 
 
+def test_texts_with_one_key_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "_key", lambda text: F.xxhash64(F.substring(text, 1, 1)))
+    rows = [(i, f"{'abc'[i % 3]}{i % 12}") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    index = exact_copies.build_index(docs, bucket_texts=1).collect()
+    assert sorted(r.chain for r in index) == sorted([1, 2, 3, 4] * 3)
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_copies.find_copies(docs, bucket_texts=1).collect()}
+    assert found == {i: (48 + i % 12, 5) for i, _ in rows}
+
+
+def test_directory_doubles_until_buckets_fit(spark):
+    close = [(i << 58,) for i in range(16)]  # keys that differ only after their second bit
+    bits, directory = exact_copies.grow_directory(spark.createDataFrame(close, "key long"), 4)
+    assert bits == 4
+    assert {bucket for _, bucket, _ in directory} == {0, 1, 2, 3, 4, 8}
+
+
 def test_directory_splits_only_full_buckets():
     directory = exact_copies.split_buckets({0: 9, 1: 1, 2: 1, 3: 1}, 2, 5)
     assert directory == [(0, 0, 2), (1, 1, 2), (2, 2, 1), (3, 2, 1)]
