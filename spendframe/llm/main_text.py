@@ -4,11 +4,11 @@ Every block of text hangs on a path of tags from the page's root. Blocks of an a
 paths and are long and full of punctuation; menus, notices and adverts hang on others and are short.
 For each path the text length and punctuation of all its blocks are averaged, the two are fused into
 one score, and the score is smoothed with that of the best path around it, so that a heading or a list
-counts with the article it stands in. Paths above a share of the page's best score are the content,
-links not counted.
+counts with the article it stands in. Paths above a share of the page's best score are the content.
+Links do not count outside a marked article.
 
-"Around" is the element that holds the path's blocks and, where the page marks its article, every
-element from there up to the mark; what is outside the mark is then not compared. Elements that say
+"Around" is the element that holds the path's blocks and, where the page marks its article, all that is
+marked; what is outside the mark is then not compared. Elements that say
 what they are (nav, footer, aside, a "cookie-notice" class, ...) are left out before. A class or id can
 also tell what an element has around it ("has-sidebar", "comments-open"), so it does not count on an
 article, nor on what holds most of the page's, the main element's or the longest article's text.
@@ -60,26 +60,34 @@ _ASIDE_LABELS = frozenset(
 _ARTICLE_TAGS = frozenset(["article", "main"])
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class _Element:
     name: str
-    path: str
-    aside: bool
-    article: bool
-    labelled: tuple[int, ...] = ()  #: it and the elements above it whose labels are those of an aside
-    wholes: tuple[tuple[str, int], ...] = (("", 0),)  #: the page, and the articles and main elements it is in
+    parent: _Element | None
+    path: int  #: number of its tag path
+    aside: bool = False
+    mark: _Element | None = None  #: the outermost article or main element that it is or stands in
+    labelled: bool = False  #: its class, id or role has the words of an aside
+    size: int = 0  #: characters of text in it that are not in an aside
+    least: int = 0  #: size of the smallest whole around it
+    holds: bool = False  #: a whole stands in it
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class _Block:
-    path: str
-    around: tuple[str, ...]  #: paths of the elements it is smoothed with
-    aside: bool
-    article: bool
+    element: _Element
     text: str
     linked: int = 0
-    labelled: tuple[int, ...] = ()
-    wholes: tuple[tuple[str, int], ...] = ()
+
+    @property
+    def path(self) -> int:
+        return self.element.path
+
+    @property
+    def around(self) -> set[int]:
+        """Paths of the elements it is smoothed with: the one above, and the mark, which holds all below it."""
+        above, mark = self.element.parent or self.element, self.element.mark
+        return {above.path, mark.path} if mark else {above.path}
 
 
 @dataclass
@@ -95,38 +103,46 @@ class _Path:
         return (self.chars - self.linked) / self.blocks * (1 + self.marks / self.blocks)
 
 
-def _element(parent: _Element, name: str, attributes: str, at: int) -> _Element:
+def _element(parent: _Element, name: str, attributes: str, paths: dict[tuple[int, str], int]) -> _Element:
     labels = [a or b or c for a, b, c in _LABELS.findall(attributes)]
     words = {w.lower() for label in labels for w in _LABEL_WORDS.findall(label)}
-    article = parent.article or name in _ARTICLE_TAGS
-    aside = parent.aside or name in _ASIDE_TAGS or name == "header" and not article
-    labelled, wholes = parent.labelled, parent.wholes
-    if name in _ARTICLE_TAGS:
-        wholes += ((name, at),)
-    elif name not in ("html", "body") and words & _ASIDE_LABELS:
-        labelled += (at,)
     shown = name + "".join(f".{w}" for w in sorted(words))
-    return _Element(name, f"{parent.path}/{shown}", aside, article, labelled, wholes)
+    element = _Element(name, parent, paths.setdefault((parent.path, shown), len(paths) + 1), mark=parent.mark)
+    if name in _ARTICLE_TAGS:
+        element.mark = parent.mark or element
+    elif name not in ("html", "body"):
+        element.labelled = not words.isdisjoint(_ASIDE_LABELS)
+    element.aside = parent.aside or name in _ASIDE_TAGS or name == "header" and not element.mark
+    return element
 
 
-def _settle_labels(blocks: list[_Block]) -> None:
-    """Mark the blocks in labelled elements as asides, unless the element holds most of a whole."""
-    sizes, held = Counter(), Counter()
-    for b in blocks:
-        if not b.aside:
-            for whole in b.wholes:
-                sizes[whole] += len(b.text)
-                held.update({(whole, label): len(b.text) for label in b.labelled})
-    longest = max((w for w in sizes if w[0] == "article"), key=sizes.get, default=None)
-    kept = {label for (whole, label), size in held.items() if (whole[0] != "article" or whole == longest) and 2 * size > sizes[whole]}
+def _settle_labels(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Make labelled elements asides, unless they hold most of a whole.
+
+    Wholes are the page, its main elements and its longest article. `elements` come in page order, so one pass
+    from the end adds up what is in each of them, and one from the start tells what each of them is in.
+    """
     for b in blocks:
-        b.aside = b.aside or not kept.issuperset(b.labelled)
+        if not b.element.aside:
+            b.element.size += len(b.text)
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    longest = max((e for e in elements if e.name == "article"), key=lambda e: e.size, default=None)
+    wholes = {e for e in elements if e.size and (e.name == "main" or e is longest or not e.parent)}
+    for e in reversed(elements[1:]):
+        e.parent.holds |= e.holds or e in wholes
+    for e in elements:
+        e.least = e.size if e in wholes else e.parent.least if e.parent else 0
+        beside = e.labelled and not e.holds and 2 * e.size <= e.least
+        e.aside = e.aside or beside or bool(e.parent and e.parent.aside)
 
 
 def text_blocks(page: str) -> list[_Block]:
     """The page's blocks of text in order, each with its tag path."""
-    root = _Element("", "", False, False)
-    stack, blocks = [root], []
+    root = _Element("", None, 0)
+    stack, elements, blocks = [root], [root], []
+    paths: dict[tuple[int, str], int] = {}
+    opened = Counter()  # how many elements of each name are open
     pieces: list[str] = []
     linked, link_depth, at, size = 0, 0, 0, len(page)
 
@@ -134,13 +150,22 @@ def text_blocks(page: str) -> list[_Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            top, above = stack[-1], stack[-2] if len(stack) > 1 else root
-            around = {above.path, *(e.path for e in stack if e.article)}
-            own_links = 0 if _HEADING.fullmatch(top.name) else linked
-            blocks.append(_Block(top.path, tuple(around), top.aside, top.article, text, own_links, top.labelled, top.wholes))
+            top = stack[-1]
+            blocks.append(_Block(top, text, 0 if top.mark or _HEADING.fullmatch(top.name) else linked))
         pieces.clear()
         linked = 0
 
+    def close(names: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        """Close the innermost open element of these names, unless one of `within` is open inside it."""
+        if any(opened[name] for name in names):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].name in within:
+                    break
+                if stack[i].name in names:
+                    opened.subtract(e.name for e in stack[i:])
+                    del stack[i:]
+                    break
+
     while at < size:
         found = _MARKUP.search(page, at)
         text = page[at : found.start() if found else size]
@@ -168,31 +193,25 @@ def text_blocks(page: str) -> list[_Block]:
         close_block()
         link_depth = 0
         if end:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name == name:
-                    del stack[i:]
-                    break
+            close((name,))
             continue
         if stack[-1].name in _CLOSED_BY_BLOCK:
-            stack.pop()
+            opened[stack.pop().name] -= 1
         if name in _CLOSED_BY_SAME:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name in _CLOSED_BY_SAME[name]:
-                    break
-                if stack[i].name == name or name in ("dt", "dd") and stack[i].name in ("dt", "dd"):
-                    del stack[i:]
-                    break
+            close(("dt", "dd") if name in ("dt", "dd") else (name,), _CLOSED_BY_SAME[name])
         if name not in _VOID:
-            stack.append(_element(stack[-1], name, found["rest"] or found["rest2"] or "", at))
+            stack.append(_element(stack[-1], name, found["rest"] or found["rest2"] or "", paths))
+            elements.append(stack[-1])
+            opened[name] += 1
     close_block()
-    _settle_labels(blocks)
+    _settle_labels(elements, blocks)
     return blocks
 
 
-def content_paths(blocks: list[_Block], threshold: float = THRESHOLD) -> set[str]:
+def content_paths(blocks: list[_Block], threshold: float = THRESHOLD) -> set[int]:
     """Paths whose smoothed score reaches `threshold` of the best."""
-    paths: dict[str, _Path] = {}
-    around: dict[str, tuple[str, ...]] = {}
+    paths: dict[int, _Path] = {}
+    around: dict[int, set[int]] = {}
     for b in blocks:
         around[b.path] = b.around
         total = paths.setdefault(b.path, _Path())
@@ -200,7 +219,7 @@ def content_paths(blocks: list[_Block], threshold: float = THRESHOLD) -> set[str
         total.chars += len(b.text)
         total.marks += len(_PUNCTUATION.findall(b.text))
         total.linked += min(b.linked, len(b.text))
-    within: dict[str, float] = {}
+    within: dict[int, float] = {}
     for p, total in paths.items():
         for element in around[p]:
             within[element] = max(within.get(element, 0.0), total.score)
@@ -211,14 +230,18 @@ def content_paths(blocks: list[_Block], threshold: float = THRESHOLD) -> set[str
 
 def extract(page: str | None, threshold: float = THRESHOLD) -> str:
     """The main text of one page; empty for a null or empty page or one without content."""
-    blocks = [b for b in text_blocks(page or "") if not b.aside]
-    blocks = [b for b in blocks if b.article] or blocks
+    blocks = [b for b in text_blocks(page or "") if not b.element.aside]
+    blocks = [b for b in blocks if b.element.mark] or blocks
     chosen = content_paths(blocks, threshold)
     return " ".join(b.text for b in blocks if b.path in chosen)
 
 
 def extract_text(pages: DataFrame, page: str = "html", into: str = "text") -> DataFrame:
-    """Add the main text of each row's page as `into` (replacing a column of that name)."""
+    """Add the main text of each row's page as `into` (replacing a column of that name).
+
+    Null and empty pages give an empty text, and repeated rows each get theirs. A page is read whole however
+    long it is, in memory that grows with its length, also where its tags are never closed.
+    """
 
     @F.pandas_udf("string")
     def main_text(pages: pd.Series) -> pd.Series:
