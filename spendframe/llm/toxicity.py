@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES_PER_LABEL = 2_000
@@ -141,8 +141,9 @@ def learn(docs: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES
     index is empty and every score is 0. The sample takes the ids with the smallest hash.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    drawn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = labels.withColumn("place", drawn).where(F.col("place") <= examples_per_label).drop("place")
+    drawn = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples_per_label)
+             for label in (0, 1)]  # every task passes on no more than the limit
+    sample = drawn[0].union(drawn[1])
     # the sample is bounded by examples_per_label; copies of a text would take all places among the nearest
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["toxic", "text"])
 
