@@ -79,6 +79,9 @@ def apply_color_changes(colors: DataFrame, changes: DataFrame, templates: DataFr
     The latest change of a user's type and name decides, and a stored colour is older than any
     change. A template colours only those of its names that the user can choose. Changes lacking a
     value that they need do nothing. One row per user, type and name that has a colour of its own.
+
+    Options are a score of rows per user. Spark takes them for as small as the users' table and would send
+    them all to every task, so the join is told to sort them instead.
     """
     key = ["user_id", "type", "name"]
     named = changes.where(F.col("type").isNotNull() & F.col("name").isNotNull())
@@ -88,7 +91,7 @@ def apply_color_changes(colors: DataFrame, changes: DataFrame, templates: DataFr
         *key, "change_id", F.lit(None).cast("string").alias("color"), F.lit(False).alias("colored"))
     palettes = (changes.where(F.col("kind") == "color_template").select("user_id", "change_id", "template")
                 .join(templates.where(F.col("color").isNotNull()), "template")
-                .join(options.select(*key), key, "left_semi")
+                .join(options.select(*key).hint("merge"), key, "left_semi")
                 .select(*key, "change_id", "color", F.lit(True).alias("colored")))
     stored = colors.select(*key, F.lit(None).cast("bigint").alias("change_id"), "color", F.lit(True).alias("colored"))
     log = stored.unionByName(chosen).unionByName(reset).unionByName(palettes)

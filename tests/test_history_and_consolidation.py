@@ -17,7 +17,7 @@ from spendframe.plans import recurring as recurring_jobs
 from spendframe.plans import reports
 from spendframe.sources.ledger import clean_ledger, read_ledger
 from spendframe.sources.rates import entered_amounts
-from spendframe.sources.tables import SCHEMAS
+from spendframe.sources.tables import SCHEMAS, read_table
 from spendframe.streaming import jobs
 
 
@@ -44,6 +44,17 @@ def test_colour_changes_apply_in_order(spark):
     assert got == {("u1", "expense", "", "#5"), ("u1", "expense", "Other", "#3"), ("u2", "expense", "Pets", "#2")}
 
 
+def test_options_of_all_users_are_not_sent_to_every_task(spark, sf001):
+    tables = {name: read_table(spark, sf001, name) for name in (
+        "profiles", "custom_categories", "category_colors", "setting_changes", "category_color_templates")}
+    options = taxonomy.category_options(tables["profiles"], tables["custom_categories"])
+    colors = taxonomy.apply_color_changes(tables["category_colors"], tables["setting_changes"],
+                                          tables["category_color_templates"], options)
+    joins = [line for line in colors._jdf.queryExecution().executedPlan().toString().split("\n") if "LeftSemi" in line]
+    assert any("SortMergeJoin" in line and "name#" in line for line in joins)
+    assert not any("BroadcastHashJoin" in line and "name#" in line for line in joins)
+
+
 def test_past_months_keep_their_limit(spark):
     rows = clean_ledger(ledger_rows(spark, [dict(date=dt.date(2026, 1, 5), amount=90)]))
     limits = spark.createDataFrame([("u1", Decimal("100.00"))], SCHEMAS["budgets"])
