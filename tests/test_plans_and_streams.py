@@ -150,6 +150,14 @@ def test_copies_of_an_id_are_dropped(spark, tmp_path):
     assert "Sort" not in plan_text(one_per_id(stored, few=1))
 
 
+def test_rows_stay_where_they_are_though_many_ids_repeat(spark, tmp_path):
+    ids = spark.range(120_000)
+    ids.union(ids).repartition(4).write.parquet(str(tmp_path / "ids"))
+    result = one_per_id(spark.read.parquet(str(tmp_path / "ids")))
+    assert "hashpartitioning" not in plan_text(result)
+    assert result.count() == result.distinct().count() == 120_000
+
+
 def test_current_rows_start_at_the_last_snapshot(spark, tmp_path):
     table, seen = str(tmp_path / "table"), {}
     for batch in range(5):
@@ -160,7 +168,11 @@ def test_current_rows_start_at_the_last_snapshot(spark, tmp_path):
             jobs.write_changes(rows, table, batch, ["k"], every=2)
         current = jobs.current_rows(spark, table, ["k"])
         assert {r["k"]: r["v"] for r in current.collect()} == seen
-    plan = current._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # plans cut long paths short otherwise
+    try:
+        plan = plan_text(jobs.current_rows(spark, table, ["k"]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "snapshots/through=3" in plan and re.search(r"PartitionFilters: [^]]*\(batch#\d+ > 3\)", plan)
 
 
