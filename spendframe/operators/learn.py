@@ -38,11 +38,18 @@ def labelled_rows(ledger: DataFrame) -> DataFrame:
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``: distinct note tokens plus the rule-based guess."""
-    staged = (with_guess(rows, out="_rule")
+    """Add ``features``: distinct note tokens plus the rule-based guess.
+
+    Notes repeat, so each distinct note and type is taken apart once and its rows take the answer.
+    """
+    notes = rows.select("type", "note").distinct()
+    staged = (with_guess(notes, out="_rule")
               .withColumn("_tokens", F.array_distinct(tokenize_norm(normalize_note(F.col("note"))))))
     rule = F.array(F.concat(F.lit("rule="), F.col("_rule.category")))
-    return staged.withColumn("features", F.concat(F.col("_tokens"), rule)).drop("_tokens", "_rule")
+    featured = durable(rows.sparkSession, staged.select(
+        F.col("type").alias("_type"), F.col("note").alias("_note"), F.concat(F.col("_tokens"), rule).alias("features")))
+    same = F.col("type").eqNullSafe(F.col("_type")) & F.col("note").eqNullSafe(F.col("_note"))
+    return rows.join(featured, same).drop("_type", "_note")
 
 
 def train(examples: DataFrame, alpha: float = 0.5) -> CategoryModel:
@@ -94,7 +101,7 @@ def predict(model: CategoryModel, rows: DataFrame) -> DataFrame:
 def train_and_predict_held_out(ledger: DataFrame, held_out_modulus: int = 10) -> DataFrame:
     """Train on labelled rows whose id is not a multiple of the modulus; predict the others."""
     # the features (rule guess included) are computed once and used for training and prediction
-    examples = durable(ledger.sparkSession, with_features(labelled_rows(ledger)))
+    examples = durable(ledger.sparkSession, with_features(labelled_rows(ledger).select("id", "type", "category", "note")))
     is_held_out = F.col("id") % held_out_modulus == 0
     model = train(examples.where(~is_held_out))
     return predict(model, examples.where(is_held_out))

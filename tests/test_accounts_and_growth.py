@@ -170,3 +170,18 @@ def test_ledger_grows_run_by_run(spark, tmp_path):
         assert sum(r.total for r in reports.monthly_totals(spark, tables).collect()) == ledger.agg(F.sum(F.abs("amount"))).first()[0]
     finally:
         spark.conf.unset(LEDGER_CONF)
+
+
+def test_equal_notes_are_taken_apart_once(spark, monkeypatch):
+    scored, guess = [], learn.with_guess
+
+    def counted(rows, *args, **kwargs):
+        scored.append(rows.count())
+        return guess(rows, *args, **kwargs)
+
+    monkeypatch.setattr(learn, "with_guess", counted)
+    notes = ["lidl food", "lidl food", "kino", "lidl food"]
+    rows = spark.createDataFrame([(i, "expense", "Food", n) for i, n in enumerate(notes)], "id long, type string, category string, note string")
+    found = {r.id: r.features for r in learn.with_features(rows).collect()}
+    assert scored == [2]
+    assert found[0] == found[1] == found[3] == ["lidl", "food", "rule=Food"] and found[2][0] == "kino"
