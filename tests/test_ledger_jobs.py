@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money, users, write_tables
 from spendframe.context import LEDGER_CONF
+from spendframe.operators.changes import surviving_and_inserted
 from spendframe.plans import budgets, detect, ingest, recurring, reports, text
 from spendframe.sources.ids import ROW_ORIGINS, new_id
-from spendframe.sources.ledger import load_ledger
+from spendframe.sources.ledger import load_ledger, read_ledger, split_by_id
 from spendframe.sources.tables import SCHEMAS
 
 NOON = dt.datetime(2026, 3, 1, 12)
@@ -147,3 +148,25 @@ def test_learnt_categories_beat_the_rules(spark, test_data_dir):
     scored = held_out.join(truth, "id").join(rules, "id").agg(
         F.avg((F.col("category") == F.col("truth")).cast("int")), F.avg((F.col("rule") == F.col("truth")).cast("int"))).first()
     assert scored[0] >= 0.7 and scored[0] >= scored[1]
+
+
+def test_rows_without_a_change_are_not_moved(spark, tmp_path):
+    rows = [{"id": i, "user_id": f"u{i % 3}", "amount": i} for i in (*range(1, 41), 4096, 5000, 2**40)]
+    write_tables(spark, str(tmp_path), expenses=ledger_rows(spark, rows))
+    ledger = read_ledger(spark, str(tmp_path))
+    day = dt.date(2026, 3, 2)
+    changes = spark.createDataFrame([
+        (1, "u1", "delete", 4, None, None), (2, "u2", "delete", 6, None, None), (3, "u2", "update", 5000, day, money(7)),
+        (4, "u0", "update", 9, None, None), (5, "u1", "delete", 2**40, None, None), (6, "u1", "insert", None, day, money(3)),
+    ], "change_id long, user_id string, op string, expense_id long, date date, amount decimal(18,2)")
+    changes = changes.select("*", *[F.lit(None).cast(SCHEMAS["expense_changes"][c].dataType).alias(c)
+                                    for c in SCHEMAS["expense_changes"].fieldNames() if c not in changes.columns])
+    expected = {i: money(i) for i in (r["id"] for r in rows)} | {5000: money(7)}
+    del expected[4], expected[2**40]
+    kept, inserted = surviving_and_inserted(ledger, changes)
+    assert {r.id: r.amount for r in kept.collect()} == expected and inserted.count() == 1
+    untouched = split_by_id(ledger, changes.select("expense_id"))[1]
+    assert untouched.count() == len(rows) - 5
+    assert "Exchange hashpartitioning" not in untouched._jdf.queryExecution().executedPlan().toString()
+    everything, nothing = split_by_id(ledger, changes.select("expense_id"), few=2)
+    assert everything.count() == len(rows) and nothing.count() == 0
