@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money, users, write_tables
 from spendframe.context import LEDGER_CONF
+from spendframe.operators.categorize import with_own_names
 from spendframe.operators.changes import surviving_and_inserted
 from spendframe.plans import budgets, detect, ingest, recurring, reports, text
 from spendframe.sources.ids import ROW_ORIGINS, new_id
@@ -170,3 +171,12 @@ def test_rows_without_a_change_are_not_moved(spark, tmp_path):
     assert "Exchange hashpartitioning" not in untouched._jdf.queryExecution().executedPlan().toString()
     everything, nothing = split_by_id(ledger, changes.select("expense_id"), few=2)
     assert everything.count() == len(rows) and nothing.count() == 0
+
+
+def test_only_categories_that_are_not_built_in_are_looked_up(spark):
+    rows = ledger_rows(spark, [dict(id=1, category="Food"), dict(id=2, category="Pets"), dict(id=3, category="Yacht"), dict(id=4, category="food")])
+    custom = spark.createDataFrame([("u1", "expense", "Pets", NOON)], SCHEMAS["custom_categories"])
+    built_in, others = with_own_names(rows, custom)
+    assert [r.id for r in built_in.collect()] == [1]
+    assert "Join" not in built_in._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.own for r in others.collect()} == {2: True, 3: False, 4: False}
