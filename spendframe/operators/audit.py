@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendframe.context import durable
 from spendframe.functions.text import strip
-from spendframe.operators.categorize import built_in_valid
+from spendframe.operators.categorize import built_in_valid, with_own_names
 from spendframe.sources.ledger import income_flag, one_per_id
 from spendframe.vocabulary import CURRENCIES, RECURRENCES
 
 AUDIT_COLUMNS = ["source", "rule", "id", "user_id", "category"]
 
+#: Users without a profile up to which every task gets a list of them.
+FEW_STRANGERS = 500_000
+
 
 def _negative_or_missing(amount: str) -> Column:
     return F.col(amount).isNull() | (F.col(amount) < 0)
@@ -51,21 +55,24 @@ def audit(tables: dict[str, DataFrame], custom_categories: DataFrame, users: Dat
     """(one row per stored row and rule it breaks, the number of rows checked per table and rule).
 
     ``tables`` are expenses, savings_goals, budgets and category_budgets as stored. Copies of an expense count once.
+    Users without a profile are looked for among each table's distinct users. Few are found, so rows need not move.
     """
-    known = users.select(F.col("id").alias("user_id")).distinct().withColumn("_known", F.lit(True))
-    own = (custom_categories.select("user_id", F.col("type").alias("valid_type"), F.col("name").alias("category"))
-           .distinct().withColumn("_own", F.lit(True)))
+    known = users.select(F.col("id").alias("user_id"))
     found, checked = [], []
     for source, rules in _rules().items():
         rows = one_per_id(tables[source]) if source == "expenses" else tables[source]
         checked.append(rows.agg(F.count(F.lit(1)).alias("checked")).select(
             F.lit(source).alias("source"), F.explode(F.array(*map(F.lit, rules))).alias("rule"), "checked"))
-        rows = rows.join(known, "user_id", "left").withColumn("known_user", F.coalesce("_known", F.lit(False)))
+        strangers = durable(rows.sparkSession, rows.select("user_id").distinct().join(known, "user_id", "left_anti")
+                            .where(F.col("user_id").isNotNull()).withColumn("_stranger", F.lit(True)))
+        strangers = F.broadcast(strangers) if strangers.count() <= FEW_STRANGERS else strangers
+        rows = (rows.join(strangers, "user_id", "left")
+                .withColumn("known_user", F.col("_stranger").isNull() & F.col("user_id").isNotNull()).drop("_stranger"))
         if "category" in rules:
             income = income_flag(F.col("type"), F.col("amount")) if source == "expenses" else F.lit(False)
-            rows = (rows.withColumn("valid_type", F.when(income, "income").otherwise("expense"))
-                    .join(own, ["user_id", "valid_type", "category"], "left")
-                    .withColumn("own", F.coalesce("_own", F.lit(False))))
+            built_in, others = with_own_names(
+                rows.withColumn("valid_type", F.when(income, "income").otherwise("expense")), custom_categories, "valid_type")
+            rows = built_in.withColumn("own", F.lit(False)).unionByName(others)
         broken = F.array_compact(F.array(*[F.when(breaks, F.lit(rule)) for rule, breaks in rules.items()]))
         number = F.col("id") if "id" in rows.columns else F.lit(None).cast("bigint")
         category = F.col("category") if "category" in rows.columns else F.lit(None).cast("string")

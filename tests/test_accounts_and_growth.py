@@ -114,6 +114,19 @@ def test_audit_names_every_broken_rule(spark):
     assert {r.source: r.checked for r in checked.collect()} == {"expenses": 10, "savings_goals": 1, "budgets": 2, "category_budgets": 2}
 
 
+def test_audit_does_not_sort_rows_to_find_their_users(spark, request):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    request.addfinalizer(lambda before=spark.conf.get(threshold): spark.conf.set(threshold, before))
+    spark.conf.set(threshold, "-1")
+    found, _ = audit({
+        "expenses": ledger_rows(spark, [dict(id=1), dict(id=2, user_id="nobody")]),
+        **{name: table(spark, name, dict(user_id="u1")) for name in ("savings_goals", "budgets", "category_budgets")},
+    }, table(spark, "custom_categories", dict(user_id="u1", type="expense", name="Pets")), users(spark, ["u1"]))
+    # only categories that are not built in are looked up by such joins, in two of the tables
+    assert found._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 2
+    assert [r.id for r in found.where("rule = 'no_user'").collect()] == [2]
+
+
 def test_erased_account_is_gone_from_all_tables(spark, odd_dir, tmp_path):
     first = {r.source: r for r in accounts.account_erase(spark, odd_dir, out_dir=str(tmp_path / "new")).collect()}
     assert len(first) == 11 and first["expenses"].removed > 0
