@@ -186,3 +186,14 @@ def test_messages_delivered_again_are_dropped_without_reading_output(spark, tmp_
         jobs.start_message_ingest(spark, paths, history)
     assert sorted(r["message_id"] for r in jobs.appended_messages(spark, paths.sink).collect()) == [1, 2, 3]
     assert [f.name for f in tmp_path.glob("progress/state/0/0/*.zip")]  # the disk-backed store writes these
+
+
+def test_small_files_that_wait_together_are_one_batch(spark, tmp_path):
+    paths = jobs.StreamPaths(*[str(tmp_path / p) for p in ("in", "out", "progress")])
+    budget = spark.createDataFrame([("u1", money(35))], SCHEMAS["budgets"])
+    for first in (1, 7):
+        rows = [{"id": i, "amount": i} for i in range(first, first + 6)]
+        ledger_rows(spark, rows).repartition(6, "id").write.mode("append").parquet(paths.source)
+        jobs.start_budget_monitor(spark, paths, budget)
+    assert sorted(p.name for p in tmp_path.glob("out/changes/batch=*")) == ["batch=0", "batch=1"]
+    assert [r["spent"] for r in jobs.budget_monitor_state(spark, paths.sink).collect()] == [money(78)]
