@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money
 from spendframe.plans import budgets, detect, reports, text
-from spendframe.sources.ledger import one_per_id, read_expenses
+from spendframe.sources.ledger import one_per_id, read_expenses, write_by_month
 from spendframe.sources.tables import SCHEMAS
 from spendframe.streaming import jobs
 
@@ -197,3 +197,11 @@ def test_small_files_that_wait_together_are_one_batch(spark, tmp_path):
         jobs.start_budget_monitor(spark, paths, budget)
     assert sorted(p.name for p in tmp_path.glob("out/changes/batch=*")) == ["batch=0", "batch=1"]
     assert [r["spent"] for r in jobs.budget_monitor_state(spark, paths.sink).collect()] == [money(78)]
+
+
+def test_rows_are_written_by_month_from_where_they_lie(spark, tmp_path):
+    days = [dt.date(2026, 1, 5), dt.date(2026, 2, 5)]
+    ledger = ledger_rows(spark, [{"id": i, "date": days[i % 2]} for i in range(40)]).repartition(4)
+    write_by_month(ledger, str(tmp_path / "ledger"))
+    assert [len(list(tmp_path.glob(f"ledger/month=2026-0{m}/part-*"))) for m in (1, 2)] == [4, 4]
+    assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / "ledger")).collect()) == list(range(40))
