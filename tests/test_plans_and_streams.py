@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money
+from spendframe.operators.statements import account_statements
 from spendframe.plans import budgets, detect, reports, text
 from spendframe.sources.ledger import one_per_id, read_expenses, write_by_month
 from spendframe.sources.tables import SCHEMAS
@@ -205,3 +206,12 @@ def test_rows_are_written_by_month_from_where_they_lie(spark, tmp_path):
     write_by_month(ledger, str(tmp_path / "ledger"))
     assert [len(list(tmp_path.glob(f"ledger/month=2026-0{m}/part-*"))) for m in (1, 2)] == [4, 4]
     assert sorted(r["id"] for r in spark.read.parquet(str(tmp_path / "ledger")).collect()) == list(range(40))
+
+
+def test_statements_carry_balances_from_month_to_month(spark):
+    rows = [{"id": 3, "date": dt.date(2026, 1, 9), "amount": 5}, {"id": 1, "date": dt.date(2026, 1, 9), "amount": 2},
+            {"id": 2, "date": dt.date(2026, 1, 2), "amount": -20, "type": "income"}, {"id": 4, "date": dt.date(2026, 3, 1), "amount": 1}]
+    statements = account_statements(ledger_rows(spark, rows))
+    assert not re.search(r"hashpartitioning\(user_id#\d+, date#", plan_text(statements))
+    got = [(r["id"], r["position"], r["opening"], r["balance"]) for r in statements.orderBy("month", "position").collect()]
+    assert got == [(2, 1, money(0), money(20)), (1, 2, money(0), money(18)), (3, 3, money(0), money(13)), (4, 1, money(13), money(12))]
