@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money
+from spendframe.operators import categorize
 from spendframe.operators.statements import account_statements
 from spendframe.plans import budgets, detect, reports, text
 from spendframe.sources.ledger import one_per_id, read_expenses, write_by_month
@@ -215,3 +216,11 @@ def test_statements_carry_balances_from_month_to_month(spark):
     assert not re.search(r"hashpartitioning\(user_id#\d+, date#", plan_text(statements))
     got = [(r["id"], r["position"], r["opening"], r["balance"]) for r in statements.orderBy("month", "position").collect()]
     assert got == [(2, 1, money(0), money(20)), (1, 2, money(0), money(18)), (3, 3, money(0), money(13)), (4, 1, money(13), money(12))]
+
+
+def test_notes_are_not_moved_to_meet_their_guess(spark, tmp_path):
+    rows = ledger_rows(spark, [{"id": 1, "note": "coffee"}, {"id": 2, "note": "salary", "type": "income"}, {"id": 3, "note": "coffee"}])
+    guessed = categorize.category_infer(rows, categorize.guesses(spark, rows, str(tmp_path / "guesses")))
+    assert not re.search(r"Join \[[^]]*note#", plan_text(guessed))
+    got = {r["id"]: r["category"] for r in guessed.collect()}
+    assert len(got) == 3 and got[1] == got[3] != got[2]
