@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_helpers import ledger_rows, money
 from spendframe.operators import categorize
+from spendframe.operators.budgets import budget_history
 from spendframe.operators.statements import account_statements
 from spendframe.plans import budgets, detect, reports, text
 from spendframe.sources.ledger import one_per_id, read_expenses, write_by_month
@@ -224,3 +225,15 @@ def test_notes_are_not_moved_to_meet_their_guess(spark, tmp_path):
     assert not re.search(r"Join \[[^]]*note#", plan_text(guessed))
     got = {r["id"]: r["category"] for r in guessed.collect()}
     assert len(got) == 3 and got[1] == got[3] != got[2]
+
+
+def test_past_months_are_judged_without_moving_them_again(spark):
+    spent = ledger_rows(spark, [{"id": 1, "date": dt.date(2026, 1, 9), "amount": 30}, {"id": 2, "date": dt.date(2026, 3, 9), "amount": 5}])
+    budget = spark.createDataFrame([("u1", money(20))], SCHEMAS["budgets"])
+    changes = spark.createDataFrame([("u1", "monthly_limit", money(50), "EUR", 1, dt.datetime(2026, 2, 3))],
+                                    "user_id string, kind string, amount decimal(18,2), currency string, change_id long, changed_at timestamp")
+    history = budget_history(spent, budget, changes, dt.date(2026, 3, 20))
+    assert "Window" not in plan_text(history)
+    got = [(r["month"], r["spent"], r["limit"], r["left"]) for r in history.orderBy("month").collect()]
+    assert got == [("2026-01", money(30), money(20), money(0)), ("2026-02", money(0), money(50), money(50)),
+                   ("2026-03", money(5), money(50), money(45))]
