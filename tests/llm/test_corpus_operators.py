@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -33,6 +34,20 @@ def test_exact_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(max, groups.values()))
 
 
+def test_dropping_copies_moves_rows_once(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, "b", "x"), (None, "b", "x"), (2, "b", "y"), (None, "c", "y"), (3, None, "z"), (4, "", "z")]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as with tables too large to be sent to every task
+    try:
+        kept = exact_copies.drop_copies(spark.createDataFrame(rows, f"{DOCS}, stays string"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a", "x"), (2, "b", "y"), (4, "", "z"), (None, "c", "y")]
+    assert len(re.findall(r" Exchange ", plan)) == 2  # the rows, and the places of those that stay
+
+
 def test_texts_with_one_key_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_copies, "_key", lambda text: F.xxhash64(F.substring(text, 1, 1)))
     rows = [(i, f"{'abc'[i % 3]}{i % 12}") for i in range(60)]
