@@ -263,8 +263,6 @@ def test_history_vote_matches_brute_force(spark, seed):
                      "date": dt.date(2025, 1, 1) + dt.timedelta(days=rng.randint(0, 400))})
     ledger = ledger_rows(spark, rows)
     hist = hs.history_rows(ledger)
-    got = {(r["user_id"], r["type"], r["norm"]): (r["category"], r["share"], r["matches"])
-           for r in hs.history_vote(hist.select("user_id", "type", "norm"), hist).collect()}
     probes = (hist.select("user_id", "type", "norm").distinct()
               .withColumn("tokens", tokenize_norm(F.col("norm")))
               .withColumn("last_key", F.coalesce(F.try_element_at(F.transform(
@@ -272,7 +270,23 @@ def test_history_vote_matches_brute_force(spark, seed):
     notes = [(r["user_id"], r["type"], r["norm"], r["tokens"], r["last_key"]) for r in probes]
     past = [tuple(r) for r in ledger.select("user_id", "type", normalize_note(F.col("note")), "category", "date", "id").collect()]
     expected = brute_vote(notes, past, None)
-    assert got.keys() == expected.keys()
-    for k in expected:
-        assert got[k][0] == expected[k][0] and got[k][2] == expected[k][2]
-        assert got[k][1] == pytest.approx(expected[k][1])
+    for few_notes in (0, 1000):  # counted by an index, and compared one by one
+        got = {(r["user_id"], r["type"], r["norm"]): (r["category"], r["share"], r["matches"])
+               for r in hs.history_vote(hist.select("user_id", "type", "norm"), hist, few_notes=few_notes).collect()}
+        assert got.keys() == expected.keys()
+        for k in expected:
+            assert got[k][0] == expected[k][0] and got[k][2] == expected[k][2]
+            assert got[k][1] == pytest.approx(expected[k][1])
+
+
+def test_few_notes_are_compared_without_an_index(spark, monkeypatch):
+    """Past notes of a user who asks about few notes aren't listed by their words."""
+    indexed = []
+    build = hs.build_history_index
+    monkeypatch.setattr(hs, "build_history_index", lambda history: indexed.append({r.user_id for r in history.collect()}) or build(history))
+    ledger = ledger_rows(spark, [{"id": i, "user_id": f"u{i % 2}", "note": f"lunch {chr(97 + i // 2)}bc"} for i in range(20)])
+    hist = hs.history_rows(ledger)
+    asked = hist.where("user_id = 'u1' or norm = 'lunch abc'").select("user_id", "type", "norm")
+    found = {(r.user_id, r.norm): r.matches for r in hs.history_vote(asked, hist, few_notes=5).collect()}
+    assert found == {("u0", "lunch abc"): 1} | {("u1", f"lunch {chr(97 + i)}bc"): 1 for i in range(10)}
+    assert indexed == [{"u1"}]
